@@ -1,0 +1,179 @@
+"""Reference SQL (DuckDB dialect) stating what the relational queries return.
+
+Each constant runs over views named like the input tables and is used by the
+tests as an independent statement of the query's result.
+"""
+
+def _exact_avg(x: str, places: int) -> str:
+    """Mean of ``x`` taken exactly on each value's shortest decimal form, rounded half up.
+
+    Values without such a form (NaN, infinite, huge) fall back to the double mean.
+    """
+    dec = f"TRY_CAST({x}::VARCHAR AS DECIMAL(38,18))"
+    return (f"CASE WHEN count({x}) FILTER (WHERE {dec} IS NULL) > 0 THEN round(avg({x}), {places}) "
+            f"ELSE round(avg({dec}), {places})::DOUBLE END")
+
+
+def _exact_mean(x: str) -> str:
+    """Exact decimal mean of ``x`` as a double; the double mean where a value has no decimal form."""
+    dec = f"TRY_CAST({x}::VARCHAR AS DECIMAL(38,18))"
+    return f"CASE WHEN count({x}) FILTER (WHERE {dec} IS NULL) > 0 THEN avg({x}) ELSE avg({dec})::DOUBLE END"
+
+
+# Readings that pass selection, as a reusable common table expression.
+_SELECTED_CTE = """
+sel AS (
+  SELECT * FROM probe_measurements
+  WHERE ValueReal IS NOT NULL
+    AND Product IN ('Castor', 'Pollux')
+    AND Process = 'Prober'
+    AND SeriesSuffix = 'L3'
+    AND ((Product = 'Castor' AND MeasurementName = 'CSR_40_01_01')
+      OR (Product = 'Pollux' AND MeasurementName = 'PLX_40_01_01'))
+    AND MeasurementSeriesStartTime >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+)"""
+
+# Per non-conflicted run: least, greatest, mean, count of its distinct sites' values.
+_RUN_STATS_CTE = _SELECTED_CTE + """,
+site AS (
+  SELECT InputSubstrateName, MeasurementSession, MeasurementSeries, MeasurementName, Product,
+         X_InputSubstrate, Y_InputSubstrate, min(ValueReal) AS lo, max(ValueReal) AS hi,
+         min(MeasurementSeriesStartTime) AS start
+  FROM sel GROUP BY ALL
+),
+run AS (
+  SELECT InputSubstrateName AS WaferNr, MeasurementSession, MeasurementSeries, MeasurementName,
+         Product AS Chip, min(lo) AS min_value, max(lo) AS max_value, avg(lo) AS mean_value,
+         count(*) AS measurement_count, min(start) AS start,
+         bool_or(NOT coalesce(lo = hi, false)) AS conflicted
+  FROM site GROUP BY ALL
+),
+scored AS (
+  SELECT *, CASE WHEN max_value - min_value < 10 THEN 'PASS' ELSE 'FAIL' END AS wafer_status,
+         coalesce(round(TRY_CAST((CASE WHEN max_value > 0 THEN min_value / max_value * 100 ELSE 0.0 END)::VARCHAR
+                                 AS DECIMAL(38,18)), 2)::DOUBLE,
+                  CASE WHEN max_value > 0 THEN min_value / max_value * 100 ELSE 0.0 END) AS quality_score
+  FROM run WHERE NOT conflicted
+)"""
+
+SELECTED_MEASUREMENTS_SQL = "WITH " + _SELECTED_CTE + """
+SELECT InputSubstrateName AS WaferNr, SerialNumber AS Serial, MeasurementSession, MeasurementSeries,
+       SeriesSuffix, MeasurementName, Product AS Chip, X_InputSubstrate AS X_OnWafer,
+       Y_InputSubstrate AS Y_OnWafer, ValueReal AS RhMeasurement, MeasurementSeriesStartTime
+FROM sel"""
+
+SELECTION_FUNNEL_SQL = """
+WITH t AS (
+  SELECT
+    ValueReal IS NOT NULL AS s1,
+    coalesce(Product IN ('Castor', 'Pollux'), false) AS s2,
+    coalesce(Process = 'Prober', false) AS s3,
+    coalesce(SeriesSuffix = 'L3', false) AS s4,
+    coalesce((Product = 'Castor' AND MeasurementName = 'CSR_40_01_01')
+          OR (Product = 'Pollux' AND MeasurementName = 'PLX_40_01_01'), false) AS s5,
+    coalesce(MeasurementSeriesStartTime >= TIMESTAMPTZ '2026-01-01 00:00:00+00', false) AS s6
+  FROM probe_measurements
+)
+SELECT * FROM (
+  SELECT 0 AS step_no, 'input' AS step, count(*)::BIGINT AS rows FROM t
+  UNION ALL SELECT 1, 'value_present', count(*) FILTER (WHERE s1) FROM t
+  UNION ALL SELECT 2, 'known_product', count(*) FILTER (WHERE s1 AND s2) FROM t
+  UNION ALL SELECT 3, 'process', count(*) FILTER (WHERE s1 AND s2 AND s3) FROM t
+  UNION ALL SELECT 4, 'suffix', count(*) FILTER (WHERE s1 AND s2 AND s3 AND s4) FROM t
+  UNION ALL SELECT 5, 'measurement_name', count(*) FILTER (WHERE s1 AND s2 AND s3 AND s4 AND s5) FROM t
+  UNION ALL SELECT 6, 'since', count(*) FILTER (WHERE s1 AND s2 AND s3 AND s4 AND s5 AND s6) FROM t
+)"""
+
+REJECTED_MEASUREMENTS_SQL = """
+SELECT * FROM (
+  SELECT *,
+    CASE
+      WHEN ValueReal IS NULL THEN 'value_missing'
+      WHEN NOT coalesce(Product IN ('Castor', 'Pollux'), false) THEN 'unknown_product'
+      WHEN NOT coalesce(Process = 'Prober', false) THEN 'wrong_process'
+      WHEN NOT coalesce(SeriesSuffix = 'L3', false) THEN 'wrong_suffix'
+      WHEN NOT coalesce((Product = 'Castor' AND MeasurementName = 'CSR_40_01_01')
+                     OR (Product = 'Pollux' AND MeasurementName = 'PLX_40_01_01'), false) THEN 'wrong_measurement'
+      WHEN NOT coalesce(MeasurementSeriesStartTime >= TIMESTAMPTZ '2026-01-01 00:00:00+00', false) THEN 'before_cutoff'
+    END AS reason
+  FROM probe_measurements
+) WHERE reason IS NOT NULL"""
+
+CONFLICTING_SITES_SQL = "WITH " + _SELECTED_CTE + """
+SELECT InputSubstrateName AS WaferNr, MeasurementSession, MeasurementSeries, MeasurementName,
+       Product AS Chip, X_InputSubstrate AS X_OnWafer, Y_InputSubstrate AS Y_OnWafer,
+       count(DISTINCT ValueReal)::BIGINT AS distinct_values, min(ValueReal) AS min_value,
+       max(ValueReal) AS max_value, count(*)::BIGINT AS rows
+FROM sel GROUP BY ALL HAVING count(DISTINCT ValueReal) >= 2"""
+
+LATE_ARRIVALS_SQL = "WITH " + _SELECTED_CTE + """
+SELECT InputSubstrateName AS WaferNr, MeasurementSession, MeasurementSeries, MeasurementName,
+       Product AS Chip, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE epoch_us(IngestedAt) - epoch_us(MeasurementSeriesStartTime) > 2592000000000)::BIGINT
+         AS late_rows,
+       max(epoch_us(IngestedAt) - epoch_us(MeasurementSeriesStartTime))::BIGINT AS max_delay_us
+FROM sel GROUP BY ALL
+HAVING count(*) FILTER (WHERE epoch_us(IngestedAt) - epoch_us(MeasurementSeriesStartTime) > 2592000000000) > 0"""
+
+RUN_START_SPREAD_SQL = "WITH " + _SELECTED_CTE + """
+SELECT InputSubstrateName AS WaferNr, MeasurementSession, MeasurementSeries, MeasurementName,
+       Product AS Chip, count(DISTINCT MeasurementSeriesStartTime)::BIGINT AS start_times,
+       min(MeasurementSeriesStartTime) AS first_start, max(MeasurementSeriesStartTime) AS last_start,
+       count(*)::BIGINT AS rows
+FROM sel GROUP BY ALL HAVING count(DISTINCT MeasurementSeriesStartTime) >= 2"""
+
+RUN_SCORES_SQL = "WITH " + _RUN_STATS_CTE + """
+SELECT WaferNr, MeasurementSession, MeasurementSeries, MeasurementName, Chip, min_value, max_value,
+       mean_value, measurement_count::BIGINT AS measurement_count, wafer_status, quality_score
+FROM scored"""
+
+WAFER_HISTORY_SQL = "WITH " + _RUN_STATS_CTE + """
+SELECT WaferNr, count(*)::BIGINT AS runs, count(*) FILTER (WHERE wafer_status = 'PASS')::BIGINT AS passed,
+       count(*) FILTER (WHERE wafer_status = 'FAIL')::BIGINT AS failed,
+       min(start) AS first_start, max(start) AS last_start
+FROM scored GROUP BY WaferNr"""
+
+YIELD_BY_CHIP_AND_DAY_SQL = "WITH " + _RUN_STATS_CTE + """
+SELECT CAST(start AT TIME ZONE 'UTC' AS DATE) AS start_date, Chip, count(*)::BIGINT AS runs,
+       count(*) FILTER (WHERE wafer_status = 'PASS')::BIGINT AS passed,
+       count(*) FILTER (WHERE wafer_status = 'FAIL')::BIGINT AS failed,
+       (count(*) FILTER (WHERE wafer_status = 'PASS'))::DOUBLE / count(*) AS pass_rate
+FROM scored GROUP BY ALL"""
+
+# Exact decimal means of the scores and of each run's exact mean, per run start date.
+MEASUREMENTS_TO_DAILY_YIELD_SQL = "WITH " + _RUN_STATS_CTE.replace(
+    "avg(lo) AS mean_value", _exact_mean("lo") + " AS mean_value") + """
+SELECT CAST(start AT TIME ZONE 'UTC' AS DATE) AS prediction_date, count(*)::BIGINT AS total_substrates,
+       count(*) FILTER (WHERE wafer_status = 'PASS')::BIGINT AS passed,
+       count(*) FILTER (WHERE wafer_status = 'FAIL')::BIGINT AS failed,
+       """ + _exact_avg("quality_score", 2) + """ AS avg_quality_score,
+       """ + _exact_avg("mean_value", 2) + """ AS avg_measurement_value,
+       round(avg(measurement_count::DECIMAL(38,0)), 0)::DOUBLE AS avg_points_per_wafer
+FROM scored GROUP BY ALL"""
+
+DAILY_YIELD_SUMMARY_SQL = """
+SELECT CAST(prediction_timestamp AT TIME ZONE 'UTC' AS DATE) AS prediction_date,
+       count(substrate_id)::BIGINT AS total_substrates,
+       count(*) FILTER (WHERE wafer_status = 'PASS')::BIGINT AS passed,
+       count(*) FILTER (WHERE wafer_status = 'FAIL')::BIGINT AS failed,
+       """ + _exact_avg("quality_score", 2) + """ AS avg_quality_score,
+       """ + _exact_avg("mean_value", 2) + """ AS avg_measurement_value,
+       round(avg(measurement_count::DECIMAL(38,0)), 0)::DOUBLE AS avg_points_per_wafer
+FROM wafer_predictions GROUP BY 1"""
+
+DAILY_YIELD_BY_MODEL_SQL = """
+SELECT CAST(prediction_timestamp AT TIME ZONE 'UTC' AS DATE) AS prediction_date, model_version,
+       count(substrate_id)::BIGINT AS total_substrates,
+       count(*) FILTER (WHERE wafer_status = 'PASS')::BIGINT AS passed,
+       count(*) FILTER (WHERE wafer_status = 'FAIL')::BIGINT AS failed,
+       """ + _exact_avg("quality_score", 2) + """ AS avg_quality_score,
+       """ + _exact_avg("mean_value", 2) + """ AS avg_measurement_value,
+       round(avg(measurement_count::DECIMAL(38,0)), 0)::DOUBLE AS avg_points_per_wafer
+FROM wafer_predictions GROUP BY 1, 2"""
+
+ANNOTATION_AGREEMENT_SQL = """
+SELECT WaferNr, MeasurementSession, MeasurementSeries, MeasurementName, Chip,
+       count(pattern)::BIGINT AS labels, count(DISTINCT pattern)::BIGINT AS distinct_labels,
+       count(DISTINCT annotator)::BIGINT AS annotators,
+       CASE WHEN count(DISTINCT pattern) = 1 THEN min(pattern) END AS consensus
+FROM map_annotations GROUP BY ALL"""
