@@ -21,8 +21,8 @@ def sorted_values(m: Column) -> Column:
 def median_of_sorted(vals: Column) -> Column:
     """Median of a sorted array: the middle value, or the mean of the two middle ones."""
     k = F.size(vals)
-    lo = F.element_at(vals, F.floor((k + 1) / 2).cast("int"))
-    hi = F.element_at(vals, F.floor(k / 2).cast("int") + 1)
+    lo = F.try_element_at(vals, F.floor((k + 1) / 2).cast("int"))
+    hi = F.try_element_at(vals, F.floor(k / 2).cast("int") + 1)
     return F.when(k > 0, (lo + hi) / F.lit(2.0))
 
 
@@ -38,7 +38,7 @@ def has_non_finite_value(m: Column) -> Column:
 def all_collinear(m: Column) -> Column:
     """All sites on one straight line (exact for coordinates below about 9e7)."""
     keys = F.map_keys(m)
-    p0, p1 = F.element_at(keys, 1), F.element_at(keys, 2)
+    p0, p1 = F.try_element_at(keys, F.lit(1)), F.try_element_at(keys, F.lit(2))
     dx = p1["X_OnWafer"].cast("double") - p0["X_OnWafer"].cast("double")
     dy = p1["Y_OnWafer"].cast("double") - p0["Y_OnWafer"].cast("double")
     return F.forall(keys, lambda k: dx * (k["Y_OnWafer"].cast("double") - p0["Y_OnWafer"].cast("double"))
