@@ -58,3 +58,14 @@ def unusable_reason(m: Column, chip: Column, chips=tuple(DEFAULT_GEOMETRY)) -> C
 
 def is_usable(m: Column, chip: Column, chips=tuple(DEFAULT_GEOMETRY)) -> Column:
     return unusable_reason(m, chip, chips).isNull()
+
+
+def with_row_scalars(arr: Column, **scalars: Column) -> Column:
+    """Pair each element of ``arr`` with per-row scalars: array<struct<e, s: struct<...>>>.
+
+    A lambda that referred to a per-row expression directly could have it
+    inlined and evaluated once per element; carried this way, each scalar is
+    evaluated once per row.
+    """
+    rep = F.array_repeat(F.struct(*[v.alias(k) for k, v in scalars.items()]), F.size(arr))
+    return F.arrays_zip(arr.alias("e"), rep.alias("s"))
