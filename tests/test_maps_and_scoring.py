@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 
 from waferlens.operators import maps as M
 from waferlens.operators import scoring as SC
-from waferlens.operators import sql as Q
+from waferlens.operators import annotations as AN
+from waferlens.operators import measurements as MS
 from waferlens.plans import measurement_jobs as MJ
 from waferlens.plans import scoring_jobs as SJ
 from waferlens.schemas import SELECTED_MEASUREMENTS, WAFER_PREDICTIONS
 
 JOBS = [
-    (MJ.run_scores, Q.RUN_SCORES_SQL),
-    (MJ.wafer_history, Q.WAFER_HISTORY_SQL),
-    (MJ.yield_by_chip_and_day, Q.YIELD_BY_CHIP_AND_DAY_SQL),
-    (SJ.measurements_to_daily_yield, Q.MEASUREMENTS_TO_DAILY_YIELD_SQL),
-    (SJ.daily_yield_summary, Q.DAILY_YIELD_SUMMARY_SQL),
-    (SJ.daily_yield_by_model, Q.DAILY_YIELD_BY_MODEL_SQL),
-    (SJ.annotation_agreement, Q.ANNOTATION_AGREEMENT_SQL),
+    (MJ.run_scores, SC.RUN_SCORES_SQL),
+    (MJ.wafer_history, SC.WAFER_HISTORY_SQL),
+    (MJ.yield_by_chip_and_day, SC.YIELD_BY_CHIP_AND_DAY_SQL),
+    (SJ.measurements_to_daily_yield, SC.MEASUREMENTS_TO_DAILY_YIELD_SQL),
+    (SJ.daily_yield_summary, SC.DAILY_YIELD_SUMMARY_SQL),
+    (SJ.daily_yield_by_model, SC.DAILY_YIELD_BY_MODEL_SQL),
+    (SJ.annotation_agreement, AN.ANNOTATION_AGREEMENT_SQL),
 ]
 
 
@@ -146,7 +147,7 @@ def test_value_quantiles_rank_window(spark, data_dir):
     con = duck(sf)
     for chip, r in got.items():
         vals = [v for (v,) in con.sql(
-            "WITH " + Q._SELECTED_CTE + f" SELECT ValueReal FROM sel WHERE Product = '{chip}' "
+            "WITH " + MS.SELECTED_READINGS_CTE + f" SELECT ValueReal FROM sel WHERE Product = '{chip}' "
             "AND NOT isnan(ValueReal) ORDER BY 1").fetchall()]
         assert r.rows == len(vals)
         for p, q in ((0.01, r.q01), (0.5, r.q50), (0.99, r.q99)):

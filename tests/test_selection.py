@@ -8,17 +8,16 @@ import pytest
 from conftest import assert_same_rows, duck, plan_text
 
 from waferlens.operators import measurements as MS
-from waferlens.operators import sql as Q
 from waferlens.plans import measurement_jobs as MJ
 from waferlens.schemas import PROBE_MEASUREMENTS
 
 JOBS = [
-    (MJ.select_measurements, Q.SELECTED_MEASUREMENTS_SQL),
-    (MJ.selection_funnel, Q.SELECTION_FUNNEL_SQL),
-    (MJ.rejected_measurements, Q.REJECTED_MEASUREMENTS_SQL),
-    (MJ.conflicting_sites, Q.CONFLICTING_SITES_SQL),
-    (MJ.late_arrivals, Q.LATE_ARRIVALS_SQL),
-    (MJ.run_start_spread, Q.RUN_START_SPREAD_SQL),
+    (MJ.select_measurements, MS.SELECTED_MEASUREMENTS_SQL),
+    (MJ.selection_funnel, MS.SELECTION_FUNNEL_SQL),
+    (MJ.rejected_measurements, MS.REJECTED_MEASUREMENTS_SQL),
+    (MJ.conflicting_sites, MS.CONFLICTING_SITES_SQL),
+    (MJ.late_arrivals, MS.LATE_ARRIVALS_SQL),
+    (MJ.run_start_spread, MS.RUN_START_SPREAD_SQL),
 ]
 
 

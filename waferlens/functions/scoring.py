@@ -28,7 +28,7 @@ def quality_score(lo: Column, hi: Column) -> Column:
 
 def as_exact(c: Column) -> Column:
     """The exact decimal of a double's shortest form; NULL if not representable."""
-    return F.try_cast(c, EXACT_DECIMAL) if hasattr(F, "try_cast") else c.try_cast(EXACT_DECIMAL)
+    return c.try_cast(EXACT_DECIMAL)
 
 
 def exact_mean_rounded(c: Column, scale: int) -> Column:

@@ -17,3 +17,14 @@ def annotation_agreement(annotations: DataFrame) -> DataFrame:
                  F.min("pattern").alias("_one"))
             .withColumn("consensus", F.when(F.col("distinct_labels") == 1, F.col("_one")))
             .drop("_one"))
+
+
+# Reference SQL (DuckDB dialect) over views named like the input tables, stating
+# what the queries above return; the tests compare each query with it.
+
+ANNOTATION_AGREEMENT_SQL = """
+SELECT WaferNr, MeasurementSession, MeasurementSeries, MeasurementName, Chip,
+       count(pattern)::BIGINT AS labels, count(DISTINCT pattern)::BIGINT AS distinct_labels,
+       count(DISTINCT annotator)::BIGINT AS annotators,
+       CASE WHEN count(DISTINCT pattern) = 1 THEN min(pattern) END AS consensus
+FROM map_annotations GROUP BY ALL"""

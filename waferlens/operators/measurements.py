@@ -121,3 +121,102 @@ def value_quantiles_by_chip(raw: DataFrame, cfg: SelectionConfig = SelectionConf
             .agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))
             .select("Chip", "rows", F.col("q")[0].alias("q01"), F.col("q")[1].alias("q50"),
                     F.col("q")[2].alias("q99")))
+
+
+# Reference SQL (DuckDB dialect) over views named like the input tables, stating
+# what the queries above return; the tests compare each query with it.
+
+def exact_avg_sql(x: str, places: int) -> str:
+    """Mean of ``x`` taken exactly on each value's shortest decimal form, rounded half up.
+
+    Values without such a form (NaN, infinite, huge) fall back to the double mean.
+    """
+    dec = f"TRY_CAST({x}::VARCHAR AS DECIMAL(38,18))"
+    return (f"CASE WHEN count({x}) FILTER (WHERE {dec} IS NULL) > 0 THEN round(avg({x}), {places}) "
+            f"ELSE round(avg({dec}), {places})::DOUBLE END")
+
+
+def exact_mean_sql(x: str) -> str:
+    """Exact decimal mean of ``x`` as a double; the double mean where a value has no decimal form."""
+    dec = f"TRY_CAST({x}::VARCHAR AS DECIMAL(38,18))"
+    return f"CASE WHEN count({x}) FILTER (WHERE {dec} IS NULL) > 0 THEN avg({x}) ELSE avg({dec})::DOUBLE END"
+
+
+# Readings that pass selection, as a reusable common table expression.
+SELECTED_READINGS_CTE = """
+sel AS (
+  SELECT * FROM probe_measurements
+  WHERE ValueReal IS NOT NULL
+    AND Product IN ('Castor', 'Pollux')
+    AND Process = 'Prober'
+    AND SeriesSuffix = 'L3'
+    AND ((Product = 'Castor' AND MeasurementName = 'CSR_40_01_01')
+      OR (Product = 'Pollux' AND MeasurementName = 'PLX_40_01_01'))
+    AND MeasurementSeriesStartTime >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+)"""
+
+SELECTED_MEASUREMENTS_SQL = "WITH " + SELECTED_READINGS_CTE + """
+SELECT InputSubstrateName AS WaferNr, SerialNumber AS Serial, MeasurementSession, MeasurementSeries,
+       SeriesSuffix, MeasurementName, Product AS Chip, X_InputSubstrate AS X_OnWafer,
+       Y_InputSubstrate AS Y_OnWafer, ValueReal AS RhMeasurement, MeasurementSeriesStartTime
+FROM sel"""
+
+SELECTION_FUNNEL_SQL = """
+WITH t AS (
+  SELECT
+    ValueReal IS NOT NULL AS s1,
+    coalesce(Product IN ('Castor', 'Pollux'), false) AS s2,
+    coalesce(Process = 'Prober', false) AS s3,
+    coalesce(SeriesSuffix = 'L3', false) AS s4,
+    coalesce((Product = 'Castor' AND MeasurementName = 'CSR_40_01_01')
+          OR (Product = 'Pollux' AND MeasurementName = 'PLX_40_01_01'), false) AS s5,
+    coalesce(MeasurementSeriesStartTime >= TIMESTAMPTZ '2026-01-01 00:00:00+00', false) AS s6
+  FROM probe_measurements
+)
+SELECT * FROM (
+  SELECT 0 AS step_no, 'input' AS step, count(*)::BIGINT AS rows FROM t
+  UNION ALL SELECT 1, 'value_present', count(*) FILTER (WHERE s1) FROM t
+  UNION ALL SELECT 2, 'known_product', count(*) FILTER (WHERE s1 AND s2) FROM t
+  UNION ALL SELECT 3, 'process', count(*) FILTER (WHERE s1 AND s2 AND s3) FROM t
+  UNION ALL SELECT 4, 'suffix', count(*) FILTER (WHERE s1 AND s2 AND s3 AND s4) FROM t
+  UNION ALL SELECT 5, 'measurement_name', count(*) FILTER (WHERE s1 AND s2 AND s3 AND s4 AND s5) FROM t
+  UNION ALL SELECT 6, 'since', count(*) FILTER (WHERE s1 AND s2 AND s3 AND s4 AND s5 AND s6) FROM t
+)"""
+
+REJECTED_MEASUREMENTS_SQL = """
+SELECT * FROM (
+  SELECT *,
+    CASE
+      WHEN ValueReal IS NULL THEN 'value_missing'
+      WHEN NOT coalesce(Product IN ('Castor', 'Pollux'), false) THEN 'unknown_product'
+      WHEN NOT coalesce(Process = 'Prober', false) THEN 'wrong_process'
+      WHEN NOT coalesce(SeriesSuffix = 'L3', false) THEN 'wrong_suffix'
+      WHEN NOT coalesce((Product = 'Castor' AND MeasurementName = 'CSR_40_01_01')
+                     OR (Product = 'Pollux' AND MeasurementName = 'PLX_40_01_01'), false) THEN 'wrong_measurement'
+      WHEN NOT coalesce(MeasurementSeriesStartTime >= TIMESTAMPTZ '2026-01-01 00:00:00+00', false) THEN 'before_cutoff'
+    END AS reason
+  FROM probe_measurements
+) WHERE reason IS NOT NULL"""
+
+CONFLICTING_SITES_SQL = "WITH " + SELECTED_READINGS_CTE + """
+SELECT InputSubstrateName AS WaferNr, MeasurementSession, MeasurementSeries, MeasurementName,
+       Product AS Chip, X_InputSubstrate AS X_OnWafer, Y_InputSubstrate AS Y_OnWafer,
+       count(DISTINCT ValueReal)::BIGINT AS distinct_values, min(ValueReal) AS min_value,
+       max(ValueReal) AS max_value, count(*)::BIGINT AS rows
+FROM sel GROUP BY ALL HAVING count(DISTINCT ValueReal) >= 2"""
+
+LATE_ARRIVALS_SQL = "WITH " + SELECTED_READINGS_CTE + """
+SELECT InputSubstrateName AS WaferNr, MeasurementSession, MeasurementSeries, MeasurementName,
+       Product AS Chip, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE epoch_us(IngestedAt) - epoch_us(MeasurementSeriesStartTime) > 2592000000000)::BIGINT
+         AS late_rows,
+       max(epoch_us(IngestedAt) - epoch_us(MeasurementSeriesStartTime))::BIGINT AS max_delay_us
+FROM sel GROUP BY ALL
+HAVING count(*) FILTER (WHERE epoch_us(IngestedAt) - epoch_us(MeasurementSeriesStartTime) > 2592000000000) > 0"""
+
+RUN_START_SPREAD_SQL = "WITH " + SELECTED_READINGS_CTE + """
+SELECT InputSubstrateName AS WaferNr, MeasurementSession, MeasurementSeries, MeasurementName,
+       Product AS Chip, count(DISTINCT MeasurementSeriesStartTime)::BIGINT AS start_times,
+       min(MeasurementSeriesStartTime) AS first_start, max(MeasurementSeriesStartTime) AS last_start,
+       count(*)::BIGINT AS rows
+FROM sel GROUP BY ALL HAVING count(DISTINCT MeasurementSeriesStartTime) >= 2"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from waferlens.config import MAX_PASS_RANGE, PLACEHOLDER_MODEL_VERSION, RUN_KEY
 from waferlens.functions.scoring import exact_mean_rounded, quality_score, wafer_status
 from waferlens.operators.maps import SITE_ENTRY, entries_to_map
+from waferlens.operators.measurements import SELECTED_READINGS_CTE, exact_avg_sql, exact_mean_sql
 
 PREDICTION_PASSTHROUGH = ("substrate_id", "serial", "measurement_session", "series_suffix",
                           "measurement_name", "wafermap", "wafermap_normalized")
@@ -117,7 +118,7 @@ def stats_map_consistency(stats: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     least = F.array_min(vals)
     greatest = F.array_max(vals)
     total = F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + v)
-    mean = F.when(n > 0, total / n)
+    mean = F.when(n > 0, F.try_divide(total, n))
 
     def same(a: Column, b: Column) -> Column:
         return F.coalesce(a.eqNullSafe(b), F.lit(False))
@@ -143,3 +144,79 @@ def run_scores(summaries: DataFrame, max_range: float = MAX_PASS_RANGE) -> DataF
                     F.col("MeasurementCount").alias("measurement_count"),
                     wafer_status(lo, hi, max_range).alias("wafer_status"),
                     quality_score(lo, hi).alias("quality_score")))
+
+
+# Reference SQL (DuckDB dialect) over views named like the input tables, stating
+# what the queries above return; the tests compare each query with it.
+
+# Per non-conflicted run: least, greatest, mean, count of its distinct sites' values.
+SCORED_RUNS_CTE = SELECTED_READINGS_CTE + """,
+site AS (
+  SELECT InputSubstrateName, MeasurementSession, MeasurementSeries, MeasurementName, Product,
+         X_InputSubstrate, Y_InputSubstrate, min(ValueReal) AS lo, max(ValueReal) AS hi,
+         min(MeasurementSeriesStartTime) AS start
+  FROM sel GROUP BY ALL
+),
+run AS (
+  SELECT InputSubstrateName AS WaferNr, MeasurementSession, MeasurementSeries, MeasurementName,
+         Product AS Chip, min(lo) AS min_value, max(lo) AS max_value, avg(lo) AS mean_value,
+         count(*) AS measurement_count, min(start) AS start,
+         bool_or(NOT coalesce(lo = hi, false)) AS conflicted
+  FROM site GROUP BY ALL
+),
+scored AS (
+  SELECT *, CASE WHEN max_value - min_value < 10 THEN 'PASS' ELSE 'FAIL' END AS wafer_status,
+         coalesce(round(TRY_CAST((CASE WHEN max_value > 0 THEN min_value / max_value * 100 ELSE 0.0 END)::VARCHAR
+                                 AS DECIMAL(38,18)), 2)::DOUBLE,
+                  CASE WHEN max_value > 0 THEN min_value / max_value * 100 ELSE 0.0 END) AS quality_score
+  FROM run WHERE NOT conflicted
+)"""
+
+RUN_SCORES_SQL = "WITH " + SCORED_RUNS_CTE + """
+SELECT WaferNr, MeasurementSession, MeasurementSeries, MeasurementName, Chip, min_value, max_value,
+       mean_value, measurement_count::BIGINT AS measurement_count, wafer_status, quality_score
+FROM scored"""
+
+WAFER_HISTORY_SQL = "WITH " + SCORED_RUNS_CTE + """
+SELECT WaferNr, count(*)::BIGINT AS runs, count(*) FILTER (WHERE wafer_status = 'PASS')::BIGINT AS passed,
+       count(*) FILTER (WHERE wafer_status = 'FAIL')::BIGINT AS failed,
+       min(start) AS first_start, max(start) AS last_start
+FROM scored GROUP BY WaferNr"""
+
+YIELD_BY_CHIP_AND_DAY_SQL = "WITH " + SCORED_RUNS_CTE + """
+SELECT CAST(start AT TIME ZONE 'UTC' AS DATE) AS start_date, Chip, count(*)::BIGINT AS runs,
+       count(*) FILTER (WHERE wafer_status = 'PASS')::BIGINT AS passed,
+       count(*) FILTER (WHERE wafer_status = 'FAIL')::BIGINT AS failed,
+       (count(*) FILTER (WHERE wafer_status = 'PASS'))::DOUBLE / count(*) AS pass_rate
+FROM scored GROUP BY ALL"""
+
+# Exact decimal means of the scores and of each run's exact mean, per run start date.
+MEASUREMENTS_TO_DAILY_YIELD_SQL = "WITH " + SCORED_RUNS_CTE.replace(
+    "avg(lo) AS mean_value", exact_mean_sql("lo") + " AS mean_value") + """
+SELECT CAST(start AT TIME ZONE 'UTC' AS DATE) AS prediction_date, count(*)::BIGINT AS total_substrates,
+       count(*) FILTER (WHERE wafer_status = 'PASS')::BIGINT AS passed,
+       count(*) FILTER (WHERE wafer_status = 'FAIL')::BIGINT AS failed,
+       """ + exact_avg_sql("quality_score", 2) + """ AS avg_quality_score,
+       """ + exact_avg_sql("mean_value", 2) + """ AS avg_measurement_value,
+       round(avg(measurement_count::DECIMAL(38,0)), 0)::DOUBLE AS avg_points_per_wafer
+FROM scored GROUP BY ALL"""
+
+DAILY_YIELD_SUMMARY_SQL = """
+SELECT CAST(prediction_timestamp AT TIME ZONE 'UTC' AS DATE) AS prediction_date,
+       count(substrate_id)::BIGINT AS total_substrates,
+       count(*) FILTER (WHERE wafer_status = 'PASS')::BIGINT AS passed,
+       count(*) FILTER (WHERE wafer_status = 'FAIL')::BIGINT AS failed,
+       """ + exact_avg_sql("quality_score", 2) + """ AS avg_quality_score,
+       """ + exact_avg_sql("mean_value", 2) + """ AS avg_measurement_value,
+       round(avg(measurement_count::DECIMAL(38,0)), 0)::DOUBLE AS avg_points_per_wafer
+FROM wafer_predictions GROUP BY 1"""
+
+DAILY_YIELD_BY_MODEL_SQL = """
+SELECT CAST(prediction_timestamp AT TIME ZONE 'UTC' AS DATE) AS prediction_date, model_version,
+       count(substrate_id)::BIGINT AS total_substrates,
+       count(*) FILTER (WHERE wafer_status = 'PASS')::BIGINT AS passed,
+       count(*) FILTER (WHERE wafer_status = 'FAIL')::BIGINT AS failed,
+       """ + exact_avg_sql("quality_score", 2) + """ AS avg_quality_score,
+       """ + exact_avg_sql("mean_value", 2) + """ AS avg_measurement_value,
+       round(avg(measurement_count::DECIMAL(38,0)), 0)::DOUBLE AS avg_points_per_wafer
+FROM wafer_predictions GROUP BY 1, 2"""
