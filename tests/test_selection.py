@@ -71,3 +71,26 @@ def test_filters_reach_the_scan(spark, data_dir):
     read_schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
     assert "IngestedAt" not in read_schema
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_run_health_counts(spark):
+    # Made-up readings: a copy, a conflict, a NaN site, a late row, two start times, a site beyond the limits.
+    late = datetime(2026, 6, 1, tzinfo=timezone.utc)
+    rows = [_row(), _row(), _row(X_InputSubstrate=11, ValueReal=41.0), _row(X_InputSubstrate=11, ValueReal=42.0),
+            _row(X_InputSubstrate=12, ValueReal=float("nan")), _row(X_InputSubstrate=13, IngestedAt=late),
+            _row(X_InputSubstrate=14, MeasurementSeriesStartTime=datetime(2026, 2, 3, tzinfo=timezone.utc)),
+            _row(X_InputSubstrate=500)]
+    r = MS.run_health(spark.createDataFrame(rows, PROBE_MEASUREMENTS)).collect()
+    assert len(r) == 1
+    r = r[0]
+    assert (r.rows, r.copies, r.sites, r.conflicting_sites, r.nan_sites, r.late_rows, r.start_times,
+            r.sites_beyond_limits) == (8, 1, 6, 1, 1, 1, 2, 1)
+
+
+@pytest.mark.parametrize("job", [MJ.select_measurements, MJ.run_scores, MJ.wafer_history, MJ.run_health,
+                                 MJ.conflicting_sites])
+def test_relational_jobs_stay_in_the_jvm(spark, data_dir, job):
+    plan = plan_text(job(spark, f"{data_dir}/sf0.01"))
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas"):
+        assert python_node not in plan
+    assert "[codegen id" in plan

@@ -123,6 +123,40 @@ def value_quantiles_by_chip(raw: DataFrame, cfg: SelectionConfig = SelectionConf
                     F.col("q")[2].alias("q99")))
 
 
+
+def run_health(raw: DataFrame, cfg: SelectionConfig = SelectionConfig(), geometry=None,
+               delay_seconds: int = 30 * 86400) -> DataFrame:
+    """One data-quality row per selected run, before any map is built.
+
+    Counts, per run: selected rows, re-delivered copies, distinct sites, sites
+    holding conflicting readings, sites with a NaN reading, late rows,
+    distinct start times, and sites beyond the chip's grid limits. Two
+    aggregations, by (run, site) then by run, so a run holding a large share
+    of all rows is spread over many tasks by its coordinates.
+    """
+    from waferlens.config import DEFAULT_GEOMETRY
+    from waferlens.operators.normalize import geometry_lookup
+
+    geometry = geometry or DEFAULT_GEOMETRY
+    sel = filter_measurements(raw, cfg)
+    delay_us = F.unix_micros("IngestedAt") - F.unix_micros("MeasurementSeriesStartTime")
+    sites = (sel.groupBy(*_run_columns(), F.col("X_InputSubstrate").alias("x"), F.col("Y_InputSubstrate").alias("y"))
+             .agg(F.count(F.lit(1)).alias("rows"),
+                  F.count_distinct("ValueReal", "MeasurementSeriesStartTime", "SerialNumber").alias("distinct_rows"),
+                  F.count_distinct("ValueReal").alias("values"),
+                  F.bool_or(F.isnan("ValueReal")).alias("has_nan"),
+                  F.count_if(delay_us > F.lit(delay_seconds * 1_000_000)).alias("late_rows"),
+                  F.collect_set("MeasurementSeriesStartTime").alias("starts")))
+    g = geometry_lookup(F.col("Chip"), geometry)
+    beyond = (F.coalesce((F.col("x") < g["x0"]) | (F.col("x") > g["x1"]), F.lit(False))
+              | F.coalesce((F.col("y") < g["y0"]) | (F.col("y") > g["y1"]), F.lit(False)))
+    return (sites.groupBy(*RUN_KEY)
+            .agg(F.sum("rows").alias("rows"), F.sum(F.col("rows") - F.col("distinct_rows")).alias("copies"),
+                 F.count(F.lit(1)).alias("sites"), F.count_if(F.col("values") >= 2).alias("conflicting_sites"),
+                 F.count_if(F.col("has_nan")).alias("nan_sites"), F.sum("late_rows").alias("late_rows"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("starts")))).cast("long").alias("start_times"),
+                 F.count_if(beyond).alias("sites_beyond_limits")))
+
 # Reference SQL (DuckDB dialect) over views named like the input tables, stating
 # what the queries above return; the tests compare each query with it.
 

@@ -50,6 +50,11 @@ def run_start_spread(spark: SparkSession, base_dir: str) -> DataFrame:
     return MS.run_start_spread(_probe(spark, base_dir))
 
 
+def run_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One data-quality row per selected run."""
+    return MS.run_health(_probe(spark, base_dir))
+
+
 def value_quantiles_by_chip(spark: SparkSession, base_dir: str) -> DataFrame:
     return MS.value_quantiles_by_chip(_probe(spark, base_dir))
 
