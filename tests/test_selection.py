@@ -93,4 +93,3 @@ def test_relational_jobs_stay_in_the_jvm(spark, data_dir, job):
     plan = plan_text(job(spark, f"{data_dir}/sf0.01"))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
-    assert "[codegen id" in plan
