@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferlens.config import RAW_RUN_KEY, RUN_KEY, SelectionConfig
+from waferlens.config import DEFAULT_GEOMETRY, RAW_RUN_KEY, RUN_KEY, SelectionConfig
 from waferlens.functions.selection import first_failed_reason, selected, selection_steps
+from waferlens.operators.normalize import geometry_lookup
 
 # Raw column -> canonical column of the selected-readings table, in order.
 CANONICAL_COLUMNS = (
@@ -134,9 +135,6 @@ def run_health(raw: DataFrame, cfg: SelectionConfig = SelectionConfig(), geometr
     aggregations, by (run, site) then by run, so a run holding a large share
     of all rows is spread over many tasks by its coordinates.
     """
-    from waferlens.config import DEFAULT_GEOMETRY
-    from waferlens.operators.normalize import geometry_lookup
-
     geometry = geometry or DEFAULT_GEOMETRY
     sel = filter_measurements(raw, cfg)
     delay_us = F.unix_micros("IngestedAt") - F.unix_micros("MeasurementSeriesStartTime")

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waferlens.operators import measurements as MS
 from waferlens.operators import scoring as SC
+from waferlens.schemas import WAFER_MAPS
 from waferlens.sources.locations import load_stream
-from waferlens.sources.tables import new_workspace, read_maintained
+from waferlens.sources.tables import new_workspace, path_exists, read_maintained
 from waferlens.streaming import runs as ST
 
 
@@ -84,9 +85,7 @@ def evicting_maps_stream(spark: SparkSession, base_dir: str, out_dir: str,
         ST.evicted_maps_handler(out_dir))
     _run(writer, f"{out_dir}/_checkpoints/evicting")
     path = f"{out_dir}/wafer_maps"
-    from waferlens.sources.tables import path_exists
     if not path_exists(spark, path):
-        from waferlens.schemas import WAFER_MAPS
         return spark.createDataFrame([], WAFER_MAPS)
     return spark.read.parquet(path).drop("batch_id")
 
