@@ -29,7 +29,7 @@ JOBS = [
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, job, sql, folder):
+def test_matches_expected_sql(spark, data_dir, job, sql, folder):
     sf = f"{data_dir}/{folder}"
     assert_same_rows(job(spark, sf), duck(sf), sql)
 

@@ -26,7 +26,7 @@ MAP_JOBS = ["wafer_map_entries", "median_center", "normalize_per_run", "normaliz
 
 @pytest.mark.parametrize("name", MAP_JOBS)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, name, folder):
+def test_matches_expected_sql(spark, data_dir, name, folder):
     sf = f"{data_dir}/{folder}"
     assert_same_rows(getattr(MP, name)(spark, sf), duck(sf), getattr(N, name.upper() + "_SQL"))
 

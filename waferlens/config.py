@@ -107,3 +107,21 @@ PLACEHOLDER_MODEL_VERSION = "PLACEHOLDER_MODEL_V1"
 
 # Watermark declared on the series start time of streamed readings.
 WATERMARK_DELAY = "30 days"
+
+
+# Session settings the jobs are designed for on a cluster. Adaptive execution
+# sizes shuffle partitions from real byte counts, splits skewed join
+# partitions and turns small join sides into broadcasts only after measuring
+# them; Arrow input batches for the raster stage stay bounded in bytes.
+CLUSTER_CONF: Mapping[str, str] = MappingProxyType({
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+})

@@ -19,7 +19,7 @@ def annotation_agreement(annotations: DataFrame) -> DataFrame:
             .drop("_one"))
 
 
-# Reference SQL (DuckDB dialect) over views named like the input tables, stating
+# Expected-result SQL (DuckDB dialect) over views named like the input tables, stating
 # what the queries above return; the tests compare each query with it.
 
 ANNOTATION_AGREEMENT_SQL = """

@@ -155,7 +155,7 @@ def run_health(raw: DataFrame, cfg: SelectionConfig = SelectionConfig(), geometr
                  F.size(F.array_distinct(F.flatten(F.collect_list("starts")))).cast("long").alias("start_times"),
                  F.count_if(beyond).alias("sites_beyond_limits")))
 
-# Reference SQL (DuckDB dialect) over views named like the input tables, stating
+# Expected-result SQL (DuckDB dialect) over views named like the input tables, stating
 # what the queries above return; the tests compare each query with it.
 
 def exact_avg_sql(x: str, places: int) -> str:

@@ -144,7 +144,7 @@ def chip_grid(maps: DataFrame, geometry: Mapping[str, ChipGeometry] = DEFAULT_GE
                         (F.col("y") - F.col("g.y0")).alias("row_no"))
 
 
-# Reference SQL (DuckDB dialect) over a view ``wafer_maps``, stating what the
+# Expected-result SQL (DuckDB dialect) over a view ``wafer_maps``, stating what the
 # map-level queries above return.
 
 _MAP_ROWS_SQL = """

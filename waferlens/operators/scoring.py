@@ -146,7 +146,7 @@ def run_scores(summaries: DataFrame, max_range: float = MAX_PASS_RANGE) -> DataF
                     quality_score(lo, hi).alias("quality_score")))
 
 
-# Reference SQL (DuckDB dialect) over views named like the input tables, stating
+# Expected-result SQL (DuckDB dialect) over views named like the input tables, stating
 # what the queries above return; the tests compare each query with it.
 
 # Per non-conflicted run: least, greatest, mean, count of its distinct sites' values.
