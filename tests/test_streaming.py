@@ -112,3 +112,32 @@ def test_late_rows_revise_by_default_and_are_dropped_when_evicting(spark, workdi
     assert counts == {"A": 2, "B": 2}
     finalized = {r.WaferNr: r.MeasurementCount for r in evicted.collect()}
     assert finalized == {"A": 1}
+
+
+def test_long_running_maps_stream_resumes(spark, data_dir, workdir):
+    src = f"{data_dir}/sf0.001"
+    _split(spark, src, "probe_measurements", 2, workdir)
+    _land(spark, workdir, "probe_measurements", 1)
+    q = STJ.start_maps_stream(spark, f"{workdir}/in", f"{workdir}/live", every="1 second")
+    q.processAllAvailable()
+    q.stop()
+    _land(spark, workdir, "probe_measurements", 2)
+    q = STJ.start_maps_stream(spark, f"{workdir}/in", f"{workdir}/live", every="1 second")
+    q.processAllAvailable()
+    q.stop()
+    from waferlens.sources.tables import read_maintained
+    got = read_maintained(spark, f"{workdir}/live/wafer_maps")
+    want = MJ.wafer_maps_batch(spark, src)
+    assert _maps_rows(got).exceptAll(_maps_rows(want)).count() == 0
+    assert _maps_rows(want).exceptAll(_maps_rows(got)).count() == 0
+
+
+def test_materialize_catalog_table_with_comment(spark):
+    # Made-up rows for the test.
+    df = spark.createDataFrame([(1, "a")], "id int, v string")
+    from waferlens.sources.tables import materialize
+    out = materialize(df, "waferlens_test_table", comment="per-run test table")
+    assert out.count() == 1
+    info = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED waferlens_test_table").collect()}
+    assert info.get("Comment") == "per-run test table"
+    spark.sql("DROP TABLE waferlens_test_table")

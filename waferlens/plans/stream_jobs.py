@@ -10,6 +10,7 @@ from the checkpoint: nothing is lost and nothing is counted twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from waferlens.operators import measurements as MS
 from waferlens.operators import scoring as SC
@@ -24,6 +25,21 @@ def _run(query_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def start_maps_stream(spark: SparkSession, base_dir: str, out_dir: str, every: str = "1 minute",
+                      rasters: bool = False) -> StreamingQuery:
+    """Start a long-running stream keeping the maps (and optionally the images) current.
+
+    Runs a micro-batch every ``every`` until stopped; returns the running query.
+    Restarting with the same ``out_dir`` resumes from its checkpoint.
+    """
+    raw = load_stream(spark, base_dir, "probe_measurements")
+    also = ST.rasters_also(f"{out_dir}/wafer_rasters") if rasters else None
+    handler = ST.maps_handler(f"{out_dir}/wafer_maps", f"{out_dir}/quarantine", also=also)
+    return (ST.run_state(raw).writeStream.outputMode("update").foreachBatch(handler)
+            .option("checkpointLocation", f"{out_dir}/_checkpoints/maps")
+            .trigger(processingTime=every).start())
+
+
 def selected_measurements_stream(spark: SparkSession, base_dir: str, out_dir: str,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Append selected, renamed readings to a Parquet table (exactly once via the file sink log)."""

@@ -72,11 +72,12 @@ def read_stream(spark: SparkSession, source: str, schema: StructType,
     return reader.parquet(source)
 
 
-def materialize(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame, target: str, partition_by: Sequence[str] = (), comment: str | None = None) -> DataFrame:
     """Replace the dataset at ``target`` with ``df`` and return a scan of it.
 
-    ``target`` is a path or a catalog table name. The stored table does not
-    keep row order, so ordered results must be sorted on read.
+    ``target`` is a path or a catalog table name (``catalog.schema.table``);
+    a catalog table also gets ``comment``. The stored table does not keep row
+    order, so ordered results must be sorted on read.
     """
     spark = df.sparkSession
     writer = df.write.mode("overwrite")
@@ -84,6 +85,9 @@ def materialize(df: DataFrame, target: str, partition_by: Sequence[str] = ()) ->
         writer = writer.partitionBy(*partition_by)
     if _is_catalog_name(target):
         writer.saveAsTable(target)
+        if comment is not None:
+            text = comment.replace("'", "\\'")
+            spark.sql(f"COMMENT ON TABLE {target} IS '{text}'")
         return spark.read.table(target)
     writer.parquet(target)
     return spark.read.parquet(target)
