@@ -12,9 +12,6 @@ from waferlens.operators import scoring as SC
 from waferlens.sources.locations import load
 from waferlens.sources.tables import materialize, new_workspace
 
-STATS_PASSTHROUGH = ("substrate_id", "serial", "measurement_session", "series_suffix", "measurement_name",
-                     "wafermap", "wafermap_normalized")
-
 
 def statistics_from_raw(raw: DataFrame) -> DataFrame:
     """Selected readings -> the per-run statistics table."""

@@ -83,7 +83,8 @@ def daily_yield_stream_job(spark: SparkSession, base_dir: str, out_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the daily summary current while scored runs arrive."""
     preds = load_stream(spark, base_dir, "wafer_predictions", max_files_per_trigger)
-    writer = ST.daily_summary_state(preds).writeStream.outputMode("update").foreachBatch(
+    # One state row per UTC scoring date, updated as scored runs arrive.
+    writer = SC.daily_summary(preds).writeStream.outputMode("update").foreachBatch(
         ST.summary_handler(f"{out_dir}/summary"))
     _run(writer, f"{out_dir}/_checkpoints/summary")
     return SC.newest_first(read_maintained(spark, f"{out_dir}/summary"))

@@ -93,11 +93,6 @@ def materialize(df: DataFrame, target: str, partition_by: Sequence[str] = (), co
     return spark.read.parquet(target)
 
 
-def append(df: DataFrame, target: str) -> None:
-    """Append ``df`` to the Parquet dataset at ``target``."""
-    df.write.mode("append").parquet(target)
-
-
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

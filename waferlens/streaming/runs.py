@@ -21,7 +21,7 @@ from waferlens.operators import maps as M
 from waferlens.operators import measurements as MS
 from waferlens.operators import raster as R
 from waferlens.operators import scoring as SC
-from waferlens.sources.tables import read_maintained, upsert
+from waferlens.sources.tables import upsert
 
 STATE_SITES = "site_values"
 
@@ -110,11 +110,6 @@ def rasters_also(rasters_path: str, cfg: RasterConfig = RasterConfig(), buckets:
     return step
 
 
-def daily_summary_state(predictions_stream: DataFrame) -> DataFrame:
-    """Streaming daily summary: one state row per UTC scoring date, updated as rows arrive."""
-    return SC.daily_summary(predictions_stream)
-
-
 def summary_handler(summary_path: str, buckets: int = 16):
     """foreachBatch: upsert the dates a micro-batch changed into the stored summary."""
 
@@ -137,8 +132,3 @@ def evicted_maps_handler(out_dir: str):
         finally:
             summaries.unpersist()
     return handle
-
-
-def current(spark, path: str) -> DataFrame:
-    """Current rows of a table kept by these handlers."""
-    return read_maintained(spark, path)
