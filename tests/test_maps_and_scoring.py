@@ -155,3 +155,27 @@ def test_value_quantiles_rank_window(spark, data_dir):
             target = math.ceil(p * len(vals))
             ranks = [i + 1 for i, v in enumerate(vals) if v == q]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.001 * len(vals) + 1
+
+
+def test_assembly_spreads_hot_runs_by_site_before_grouping_by_run(spark, data_dir):
+    from conftest import plan_text
+    from waferlens.operators import measurements as MS_ops
+    raw = spark.read.parquet(f"{data_dir}/sf0.01/probe_measurements.parquet")
+    plan = plan_text(M.maps_from_summaries(M.run_summaries(M.run_sites(MS_ops.select_measurements(raw)))))
+    exchanges = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    assert len(exchanges) == 2
+    first, second = exchanges
+    assert "X_OnWafer" in first and "Y_OnWafer" in first
+    assert "X_OnWafer" not in second
+    # Partial aggregation runs before each shuffle, so copies never cross the network.
+    ops = [line.split("(")[0].strip() for line in plan.splitlines() if line.startswith("(")]
+    assert ops.index("HashAggregate") < ops.index("Exchange")
+
+
+def test_hot_run_with_many_copies_assembles_once(spark):
+    # Made-up readings: one run re-delivered 2000 times at the same 3 sites, plus a small run.
+    hot = [_sel("HOT", "P1", x, 1, 40.0 + x) for x in (1, 2, 3)] * 2000
+    rows = hot + [_sel("SMALL", "P1", 1, 1, 41.0), _sel("SMALL", "P1", 2, 2, 42.0)]
+    sel = spark.createDataFrame(rows, SELECTED_MEASUREMENTS).repartition(16)
+    maps = {r.WaferNr: r.MeasurementCount for r in M.assemble_maps(sel).collect()}
+    assert maps == {"HOT": 3, "SMALL": 2}
