@@ -168,7 +168,7 @@ def test_assembly_spreads_hot_runs_by_site_before_grouping_by_run(spark, data_di
     assert "X_OnWafer" in first and "Y_OnWafer" in first
     assert "X_OnWafer" not in second
     # Partial aggregation runs before each shuffle, so copies never cross the network.
-    ops = [line.split("(")[0].strip() for line in plan.splitlines() if line.startswith("(")]
+    ops = [line.split(") ", 1)[1].split(" ")[0] for line in plan.splitlines() if line.startswith("(")]
     assert ops.index("HashAggregate") < ops.index("Exchange")
 
 
