@@ -53,3 +53,12 @@ def test_refresh_all_layers_writes_every_layer(spark, data_dir):
     summary = RF.refresh_all_layers(spark, f"{data_dir}/sf0.001")
     row = summary.collect()
     assert len(row) == 1 and row[0].total_substrates == row[0].passed + row[0].failed
+
+
+def test_pattern_mix_shares_sum_to_one_per_day(spark, data_dir):
+    from waferlens.plans import pattern_jobs as PJ
+    mix = PJ.pattern_mix_by_day(spark, f"{data_dir}/sf0.01")
+    per_day = {r.start_date: r.total for r in mix.groupBy("start_date").agg(F.sum("share").alias("total")).collect()}
+    assert per_day and all(abs(t - 1.0) < 1e-9 for t in per_day.values())
+    usable = PT.usable_maps(load(spark, f"{data_dir}/sf0.01", "wafer_maps")).count()
+    assert mix.agg(F.sum("runs")).collect()[0][0] == usable
