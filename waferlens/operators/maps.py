@@ -98,6 +98,17 @@ def conflicted_rows(selected: DataFrame, summaries: DataFrame) -> DataFrame:
     return selected.join(bad, null_safe_join_on(selected, bad), "left_semi")
 
 
+def quarantine_rows(selected: DataFrame, stored_summaries: DataFrame) -> DataFrame:
+    """Like :func:`conflicted_rows`, skipping the second pass over the readings when no run conflicts.
+
+    ``stored_summaries`` should be a stored table, so the check reads only its
+    conflict flags.
+    """
+    if stored_summaries.where(F.col("conflicted")).limit(1).count() == 0:
+        return selected.limit(0)
+    return conflicted_rows(selected, stored_summaries)
+
+
 def wafer_map_entries(maps: DataFrame) -> DataFrame:
     """One sample row per map entry with coordinates as doubles. NULL and empty maps give nothing."""
     e = maps.select(*RUN_KEY, F.explode("WafermapDict").alias("k", "value"))

@@ -72,7 +72,7 @@ def build_wafer_maps(spark: SparkSession, raw: DataFrame, out_dir: str,
     """
     selected = MS.select_measurements(raw, cfg)
     summaries = materialize(M.run_summaries(M.run_sites(selected)), f"{out_dir}/run_summaries")
-    materialize(M.conflicted_rows(selected, summaries), f"{out_dir}/quarantine")
+    materialize(M.quarantine_rows(selected, summaries), f"{out_dir}/quarantine")
     return materialize(M.maps_from_summaries(summaries), f"{out_dir}/wafer_maps")
 
 

@@ -86,7 +86,7 @@ def refresh_layers(spark: SparkSession, raw: DataFrame, out_dir: str, cfg: Selec
     """
     selected = MS.select_measurements(raw, cfg)
     summaries = materialize(M.run_summaries(M.run_sites(selected)), f"{out_dir}/run_summaries")
-    materialize(M.conflicted_rows(selected, summaries), f"{out_dir}/quarantine")
+    materialize(M.quarantine_rows(selected, summaries), f"{out_dir}/quarantine")
     maps = materialize(M.maps_from_summaries(summaries), f"{out_dir}/wafer_maps")
     materialize(R.rasterize(maps), f"{out_dir}/wafer_rasters")
     stats = materialize(SC.wafer_statistics(summaries), f"{out_dir}/wafer_stats")
