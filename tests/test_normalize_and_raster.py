@@ -171,3 +171,19 @@ def test_grid_hull_coverage_counts(spark):
     got = {r.WaferNr: (r.nodes, r.inside_nodes) for r in R.grid_hull_coverage(maps).collect()}
     assert got["sq"] == (99235, 121)
     assert got["far"] == (99235, 99235)
+
+
+def test_approx_median_within_rank_window(spark, data_dir):
+    rows = N.approx_median_center(spark.read.parquet(f"{data_dir}/sf0.1/wafer_maps.parquet")).collect()
+    runs = {}
+    for r in rows:
+        runs.setdefault(tuple(r[:5]), []).append((r.value, r.value - r.centered))
+    assert runs
+    for entries in runs.values():
+        values = sorted(v for v, _ in entries)
+        ms = {round(m, 9) for _, m in entries}
+        assert len(ms) == 1
+        m = entries[0][1]
+        k = len(values)
+        ranks = [i + 1 for i, v in enumerate(values) if abs(v - m) <= 1e-9 * max(1.0, abs(m))]
+        assert ranks and min(abs(r - (k + 1) / 2) for r in ranks) <= 0.001 * k + 1
