@@ -26,15 +26,17 @@ def _run(query_writer, checkpoint: str) -> None:
 
 
 def start_maps_stream(spark: SparkSession, base_dir: str, out_dir: str, every: str = "1 minute",
-                      rasters: bool = False) -> StreamingQuery:
+                      rasters: bool = False, buckets: int = 64) -> StreamingQuery:
     """Start a long-running stream keeping the maps (and optionally the images) current.
 
     Runs a micro-batch every ``every`` until stopped; returns the running query.
-    Restarting with the same ``out_dir`` resumes from its checkpoint.
+    Restarting with the same ``out_dir`` (and ``buckets``) resumes from its
+    checkpoint. Size ``buckets`` so one bucket of the maps table is about a
+    gigabyte: a micro-batch then rewrites only the buckets its runs fall in.
     """
     raw = load_stream(spark, base_dir, "probe_measurements")
-    also = ST.rasters_also(f"{out_dir}/wafer_rasters") if rasters else None
-    handler = ST.maps_handler(f"{out_dir}/wafer_maps", f"{out_dir}/quarantine", also=also)
+    also = ST.rasters_also(f"{out_dir}/wafer_rasters", buckets=buckets) if rasters else None
+    handler = ST.maps_handler(f"{out_dir}/wafer_maps", f"{out_dir}/quarantine", buckets=buckets, also=also)
     return (ST.run_state(raw).writeStream.outputMode("update").foreachBatch(handler)
             .option("checkpointLocation", f"{out_dir}/_checkpoints/maps")
             .trigger(processingTime=every).start())
@@ -50,22 +52,22 @@ def selected_measurements_stream(spark: SparkSession, base_dir: str, out_dir: st
 
 
 def maps_stream(spark: SparkSession, base_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
-                rasters: bool = False) -> DataFrame:
+                rasters: bool = False, buckets: int = 64) -> DataFrame:
     """Keep one current map per run; optionally re-rasterize only changed runs."""
     raw = load_stream(spark, base_dir, "probe_measurements", max_files_per_trigger)
-    also = ST.rasters_also(f"{out_dir}/wafer_rasters") if rasters else None
-    handler = ST.maps_handler(f"{out_dir}/wafer_maps", f"{out_dir}/quarantine", also=also)
+    also = ST.rasters_also(f"{out_dir}/wafer_rasters", buckets=buckets) if rasters else None
+    handler = ST.maps_handler(f"{out_dir}/wafer_maps", f"{out_dir}/quarantine", buckets=buckets, also=also)
     writer = ST.run_state(raw).writeStream.outputMode("update").foreachBatch(handler)
     _run(writer, f"{out_dir}/_checkpoints/maps")
     return read_maintained(spark, f"{out_dir}/wafer_rasters" if rasters else f"{out_dir}/wafer_maps")
 
 
 def statistics_stream(spark: SparkSession, base_dir: str, out_dir: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
     """Keep one current statistics row per run."""
     raw = load_stream(spark, base_dir, "probe_measurements", max_files_per_trigger)
     writer = ST.run_state(raw).writeStream.outputMode("update").foreachBatch(
-        ST.statistics_handler(f"{out_dir}/wafer_stats"))
+        ST.statistics_handler(f"{out_dir}/wafer_stats", buckets=buckets))
     _run(writer, f"{out_dir}/_checkpoints/stats")
     return read_maintained(spark, f"{out_dir}/wafer_stats")
 
