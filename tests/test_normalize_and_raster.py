@@ -187,3 +187,11 @@ def test_approx_median_within_rank_window(spark, data_dir):
         k = len(values)
         ranks = [i + 1 for i, v in enumerate(values) if abs(v - m) <= 1e-9 * max(1.0, abs(m))]
         assert ranks and min(abs(r - (k + 1) / 2) for r in ranks) <= 0.001 * k + 1
+
+
+def test_quantized_grid_equals_quantized_interpolation(spark, data_dir):
+    maps = spark.read.parquet(f"{data_dir}/sf0.01/wafer_maps.parquet")
+    fused = R.quantized_grid(maps)
+    chained = R.quantize_pixels(R.interpolate_grid(maps))
+    assert fused.count() == chained.count() > 0
+    assert fused.exceptAll(chained).count() == 0

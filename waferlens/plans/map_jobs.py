@@ -66,7 +66,7 @@ def interpolate_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quantize_raster(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.quantize_pixels(R.interpolate_grid(_maps(spark, base_dir)))
+    return R.quantized_grid(_maps(spark, base_dir))
 
 
 def resize_raster(spark: SparkSession, base_dir: str) -> DataFrame:
