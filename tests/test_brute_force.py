@@ -133,3 +133,36 @@ def test_sites_get_their_own_values(spark, data_dir):
         on = (xs >= g.x0) & (xs <= g.x1) & (ys >= g.y0) & (ys <= g.y1)
         idx = (ys[on] - g.y0) * g.width + (xs[on] - g.x0)
         assert np.allclose(grid[idx], vals[on], rtol=0, atol=1e-9)
+
+
+def _twice_area(poly):
+    return abs(sum(ax * by - bx * ay for (ax, ay), (bx, by) in zip(poly, poly[1:] + poly[:1])))
+
+
+def test_triangles_tile_the_hull_on_real_layouts(spark, data_dir):
+    maps = N.usable_maps(spark.read.parquet(f"{data_dir}/sf0.1/wafer_maps.parquet")).collect()
+    for r in maps:
+        pts = [(k.X_OnWafer, k.Y_OnWafer) for k in r.WafermapDict]
+        xs, ys = np.array([p[0] for p in pts]), np.array([p[1] for p in pts])
+        tris = triangulation.delaunay(xs, ys)
+        areas = [abs(triangulation._orient(xs[a], ys[a], xs[b], ys[b], xs[c], ys[c])) for a, b, c in tris]
+        assert min(areas) > 0
+        assert sum(areas) == _twice_area(_hull(pts))
+
+
+def test_results_do_not_depend_on_input_order_or_partitioning(spark, data_dir):
+    from waferlens.operators import maps as M
+    from waferlens.operators import measurements as MS
+    from waferlens.operators import scoring as SC
+    raw = spark.read.parquet(f"{data_dir}/odd/probe_measurements.parquet")
+
+    def result(df):
+        s = M.run_summaries(M.run_sites(MS.select_measurements(df)))
+        stats = SC.wafer_statistics(s).drop("wafermap", "wafermap_normalized")
+        maps = M.maps_from_summaries(s).select(*KEY, F.to_json(F.map_entries("WafermapDict")).alias("m"),
+                                               "MeasurementCount", "MeasurementSeriesStartTime")
+        return stats, maps
+    a_stats, a_maps = result(raw)
+    b_stats, b_maps = result(raw.repartition(13).orderBy(F.rand(7)))
+    for a, b in ((a_stats, b_stats), (a_maps, b_maps)):
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
