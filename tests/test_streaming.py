@@ -141,3 +141,20 @@ def test_materialize_catalog_table_with_comment(spark):
     info = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED waferlens_test_table").collect()}
     assert info.get("Comment") == "per-run test table"
     spark.sql("DROP TABLE waferlens_test_table")
+
+
+def test_incremental_rasters_equal_batch_rasters(spark, data_dir, workdir):
+    from waferlens.functions.imaging import decode_png_gray8
+    from waferlens.operators.raster import rasterize
+    src = f"{data_dir}/sf0.01"
+    _split(spark, src, "probe_measurements", 2, workdir)
+    for part in (1, 2):
+        _land(spark, workdir, "probe_measurements", part)
+        live = STJ.maps_stream(spark, f"{workdir}/in", f"{workdir}/out", rasters=True)
+    key = ["WaferNr", "MeasurementSession", "MeasurementSeries", "MeasurementName", "Chip"]
+
+    def images(df):
+        return {tuple(r[k] for k in key): (None if r.WafermapRasterPng is None
+                                           else decode_png_gray8(r.WafermapRasterPng).tobytes())
+                for r in df.collect()}
+    assert images(live) == images(rasterize(MJ.wafer_maps_batch(spark, src)))
