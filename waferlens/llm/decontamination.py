@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferlens.llm.words import WORD_CHARACTERS, RunningHash, split_words, text_slices
+from waferlens.llm.words import WORD_CHARACTERS, RunningHash, find_sorted, split_words, text_slices
 
 WINDOW_WORDS = 13
 #: Characters of benchmark text that one broadcast block holds at most, but for a single longer item.
@@ -66,17 +66,6 @@ def _windows(texts: list[str], counts: dict[int, int], size: int) -> Windows:
     return Windows(found.hashes, *(x[order] for x in (rarest, start, length, offset, item, hashes)))
 
 
-def _known(hashes: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where ``hashes`` occur in the sorted ``vocabulary``: indexes of both."""
-    low = np.uint64(0xFFFFF)
-    table = np.zeros(1 << 20, dtype=bool)
-    table[vocabulary & low] = True
-    at = np.flatnonzero(table[hashes & low])
-    place = np.searchsorted(vocabulary, hashes[at])
-    right = vocabulary[np.minimum(place, len(vocabulary) - 1)] == hashes[at] if len(vocabulary) else place < 0
-    return at[right], place[right]
-
-
 def word_counts(docs: DataFrame, vocabulary: np.ndarray, text_col: str = "text") -> dict[int, int]:
     """How often each hashed word of ``vocabulary`` (sorted) occurs in all documents."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -85,7 +74,7 @@ def word_counts(docs: DataFrame, vocabulary: np.ndarray, text_col: str = "text")
         total = np.zeros(len(shared.value), np.int64)
         for batch in batches:
             for part in text_slices(batch):
-                _, place = _known(split_words(part.column(0), WORD_CHARACTERS, fold_case=True).hashes, shared.value)
+                _, place = find_sorted(split_words(part.column(0), WORD_CHARACTERS, fold_case=True).hashes, shared.value)
                 total += np.bincount(place, minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["word", "n"])
@@ -101,7 +90,7 @@ def _hits(part: pa.RecordBatch, windows: Windows) -> tuple[np.ndarray, list[np.n
     n, rows = len(words.hashes), part.num_rows
     tokens, first = np.unique(windows.rarest, return_index=True)
     repeats = np.diff(np.append(first, len(windows.rarest)))
-    at, token = _known(words.hashes, tokens)
+    at, token = find_sorted(words.hashes, tokens)
     running, row_of = RunningHash(words.hashes), words.row
     cover, found = np.zeros(n + 1, np.int64), []
     step = max(1, _PAIRS_AT_ONCE // max(1, int(repeats.max(initial=1))))

@@ -5,14 +5,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferlens.llm import decontamination, line_runs, repeated_spans, shard_tree, simhash
+from waferlens.llm import decontamination, language, line_runs, quality, repeated_spans, shard_tree, simhash, subwords, toxicity
+from waferlens.llm.samples import held_out
 from waferlens.sources.locations import table_path
 
 
+#: From this score on a classifier's label counts as given.
+ACCEPTED = 0.3
+
+
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def _labels(spark: SparkSession, base_dir: str, name: str, folds: int, fold: int) -> DataFrame:
+    """``id, label`` of the labelled rows that training may see."""
+    labels = _read(spark, base_dir, "labels").select(F.col("doc_id").alias("id"), F.col(name).alias("label"))
+    return labels.where(~held_out(F.col("id"), folds, fold) & F.col("label").isNotNull())
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").alias("id"), "text")
+
+
+def quality_model(spark: SparkSession, base_dir: str, docs: DataFrame) -> quality.QualityModel:
+    """Learn text quality from four fifths of the labels."""
+    return quality.train(_texts(docs), _labels(spark, base_dir, "quality", 5, 0))
+
+
+def _scored(scored: DataFrame, folds: int, fold: int) -> DataFrame:
+    return scored.select("doc_id", held_out(F.col("doc_id"), folds, fold).alias("held_out"), "score",
+                         (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chance that each document is of good quality."""
+    docs = _read(spark, base_dir, "documents").select("doc_id", "text")
+    return _scored(quality.with_quality(docs, quality_model(spark, base_dir, docs)), 5, 0)
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chance that each document is toxic."""
+    docs = _read(spark, base_dir, "documents").select("doc_id", "text")
+    unlabelled = _texts(docs).where(~held_out(F.col("id"), 4, 2))
+    model = toxicity.train(unlabelled, _labels(spark, base_dir, "toxic", 4, 2))
+    return _scored(toxicity.with_toxicity(docs, model), 4, 2)
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main language of each document and its share of the words."""
+    docs = _read(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    kept_out = held_out(F.col("doc_id"), 4, 2)
+    model = language.train(docs.where(~kept_out).select(F.col("doc_id").alias("id"), "text", "lang"))
+    found = language.with_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", kept_out.alias("held_out"), "lang_pred", "score")
+
+
+def piece_encoding(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
+    """Each document as vocabulary pieces, and whether decoding them returns its text."""
+    pieces = subwords.load_pieces(model_file or subwords.default_model())
+    docs = _read(spark, base_dir, "documents").select("doc_id", "text")
+    both = subwords.with_decoded_text(subwords.with_piece_ids(docs, pieces), pieces)
+    return both.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
+                       (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the least id of its near-duplicate group."""
     groups = simhash.near_duplicate_groups(_read(spark, base_dir, "documents"))

@@ -91,10 +91,11 @@ def repeated_paths(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                      part.column("key").take(pa.array(row)), pa.array((starts - words.first[row]).astype(np.int32))],
                     ["edge", "key", "at"])
 
-    found = source.select("key", "text").mapInArrow(anchors, "anchor long, key long, at int")
+    found = source.mapInArrow(anchors, "anchor long, key long, at int")
     shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = found.join(shared, "anchor").groupBy("key").agg(F.collect_set("at").alias("shared"))
-    near = source.select("key", "text").join(shared, "key").mapInArrow(edges, "edge long, key long, at int")
+    # The same columns as in ``_cut``, so that Spark shuffles the texts once for both joins.
+    near = source.join(shared, "key").mapInArrow(edges, "edge long, key long, at int")
     repeated = near.groupBy("edge").agg(F.count("*").alias("copies")).where("copies > 1")
     steps = near.join(repeated, "edge").groupBy("key").agg(
         F.array_sort(F.collect_set(F.struct("at", "copies"))).alias("steps"))
@@ -163,5 +164,5 @@ def _cut(docs: DataFrame, id_col: str, text_col: str, span_words: int, last: str
     paths = repeated_paths(docs, id_col, text_col, span_words).select("key", "starts", "ends")
     marked = source.join(paths, "key", "left").withColumns(
         {c: F.coalesce(c, none) for c in ("starts", "ends")})
-    return marked.select("id", "text", "starts", "ends").mapInArrow(
+    return marked.mapInArrow(
         cut, f"id {docs.schema[id_col].dataType.simpleString()}, n_words long, n_removed long, {last}")

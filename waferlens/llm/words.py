@@ -81,6 +81,7 @@ class Words:
     start: np.ndarray
     end: np.ndarray
     hashes: np.ndarray
+    bytes: RunningHash
 
     @property
     def row(self) -> np.ndarray:
@@ -116,8 +117,8 @@ def split_words(column: pa.Array, inside: np.ndarray = NOT_BLANK, fold_case: boo
     inner = breaks[(breaks > 0)]
     end[inner] = flag[inner - 1]
     start, end = np.flatnonzero(start), np.flatnonzero(end)
-    hashes = RunningHash((_FOLDED if fold_case else _EXACT)[data]).between(start, end)
-    return Words(data, np.searchsorted(start, offsets), start, end, hashes)
+    running = RunningHash((_FOLDED if fold_case else _EXACT)[data])
+    return Words(data, np.searchsorted(start, offsets), start, end, running.between(start, end), running)
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -131,6 +132,17 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
         at = end
 
 
+def find_sorted(values: np.ndarray, sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``values`` occur in ``sorted_values``: indexes of both. A small bit table skips most of the others."""
+    low = values.dtype.type(0xFFFFF)
+    table = np.zeros(1 << 20, dtype=bool)
+    table[sorted_values & low] = True
+    at = np.flatnonzero(table[values & low])
+    place = np.searchsorted(sorted_values, values[at])
+    right = sorted_values[np.minimum(place, len(sorted_values) - 1)] == values[at] if len(sorted_values) else place < 0
+    return at[right], place[right]
+
+
 def sliding(values: np.ndarray, width: int, of: np.ufunc) -> np.ndarray:
     """``of`` (minimum or maximum) over each ``width`` consecutive values, by doubling."""
     out, have = values, 1
