@@ -14,8 +14,9 @@ many times over, so the graph is built only where it can hold repeats:
    its source coordinates. Every word of its paths is removed from a text.
 
 Words end at ASCII blanks and are compared as they are, by 64-bit hash. Null,
-empty and short texts have no edge and lose nothing. Rows that are repeated,
-id included, count as texts of their own and so remove each other.
+empty and short texts have no edge and lose nothing. Equal texts, repeated rows
+included, are one path that is walked as often as there are rows; each row loses
+its long sequences.
 """
 
 from __future__ import annotations
@@ -27,87 +28,94 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferlens.llm.words import RunningHash, Words, sliding, split_words, text_slices
+from waferlens.llm.words import RunningHash, Words, find_sorted, mix, sliding, split_words, text_slices
 
 SPAN_WORDS = 35
 ANCHOR_WORDS = 8
-_NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def _anchored(words: Words, span: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts of all edges, and per word position the hash of the short run there and whether it anchors an edge."""
+def _anchored(words: Words, span: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts of all edges, their anchors, the positions of anchors, and the hash of the short run at each position."""
     n, width = len(words.hashes), span - anchor + 1
     if n < span:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool)
+        return (np.empty(0, np.int64),) * 4
     at = np.arange(n - anchor + 1)
     runs = RunningHash(words.hashes).between(at, at + anchor) >> np.uint64(1)
     least = sliding(runs, width, np.minimum)
     starts = np.arange(n - span + 1)
     whole = words.row[starts] == words.row[starts + span - 1]
-    # A run anchors an edge if it is the least of one that lies inside a text.
-    least = np.where(whole, least, np.uint64(0))
-    padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
-    return starts[whole], runs, sliding(padded, width, np.maximum) == runs
+    # A run stands as an anchor if it is the least of an edge that lies inside a text.
+    inside = np.where(whole, least, np.uint64(0))
+    padded = np.concatenate([np.zeros(width - 1, np.uint64), inside, np.zeros(width - 1, np.uint64)])
+    return starts[whole], least[whole].view(np.int64), np.flatnonzero(sliding(padded, width, np.maximum) == runs), runs.view(np.int64)
 
 
 def _source(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"), F.col(id_col).alias("id"),
-                       F.col(text_col).alias("text"))
+    """Rows with the hash of their text as ``key``: equal texts share it, and with it their paths."""
+    return docs.select(F.xxhash64(F.col(text_col)).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+
+def _in_row(values: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """One number for a value together with its row."""
+    return mix(values.view(np.uint64) + row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def repeated_paths(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", span_words: int = SPAN_WORDS,
                    anchor_words: int = ANCHOR_WORDS) -> DataFrame:
-    """The compacted paths: ``key, starts, ends`` (word positions, end exclusive) and ``copies`` per text."""
+    """The compacted paths: ``key, starts, ends`` (word positions, end exclusive) and ``copies`` per distinct text."""
     source = _source(docs, id_col, text_col)
 
     def anchors(batches):
         for batch in batches:
             for part in text_slices(batch):
                 words = split_words(part.column("text"))
-                _, runs, chosen = _anchored(words, span_words, anchor_words)
-                at = np.flatnonzero(chosen)
+                _, _, at, runs = _anchored(words, span_words, anchor_words)
                 row = words.row[at]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs[at].view(np.int64)), part.column("key").take(pa.array(row)),
-                     pa.array((at - words.first[row]).astype(np.int32))], ["anchor", "key", "at"])
+                # One row for each anchor of a text, however often it stands there.
+                _, first, times = np.unique(_in_row(runs[at], row), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(runs[at][first]), part.column("key").take(pa.array(row[first])),
+                                                  pa.array(times.astype(np.int32))], ["anchor", "key", "times"])
 
     def edges(batches):
+        last = None
         for batch in batches:
             for part in text_slices(batch):
                 words = split_words(part.column("text"))
-                starts, runs, _ = _anchored(words, span_words, anchor_words)
-                if not len(starts):
-                    continue
-                shared = part.column("shared")
-                marked = shared.flatten().to_numpy(zero_copy_only=False) + np.repeat(
-                    words.first[:-1], np.diff(shared.offsets.to_numpy()))
-                known = np.full(len(runs), _NONE)
-                known[marked] = runs[marked]
-                width = span_words - anchor_words + 1
-                starts = starts[(sliding(known, width, np.minimum) == sliding(runs, width, np.minimum))[starts]]
-                row = words.row[starts]
+                starts, least, _, _ = _anchored(words, span_words, anchor_words)
+                # The join brings equal texts one after the other. The first one counts for all.
+                keys = part.column("key").to_numpy()
+                new = np.diff(keys, prepend=keys[:1]) != 0
+                new[:1] = keys[0] != last
+                last = keys[-1]
+                shared, row = part.column("shared"), words.row[starts]
+                known = np.sort(_in_row(shared.flatten().to_numpy(), np.repeat(np.arange(len(keys)), np.diff(shared.offsets.to_numpy()))))
+                found, _ = find_sorted(_in_row(least, row), known)
+                found = found[new[row[found]]]
+                starts, row = starts[found], row[found]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(RunningHash(words.hashes).between(starts, starts + span_words).view(np.int64)),
-                     part.column("key").take(pa.array(row)), pa.array((starts - words.first[row]).astype(np.int32))],
-                    ["edge", "key", "at"])
+                     part.column("key").take(pa.array(row)), pa.array((starts - words.first[row]).astype(np.int32)),
+                     part.column("texts").take(pa.array(row))], ["edge", "key", "at", "texts"])
 
-    found = source.mapInArrow(anchors, "anchor long, key long, at int")
-    shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = found.join(shared, "anchor").groupBy("key").agg(F.collect_set("at").alias("shared"))
+    found = source.mapInArrow(anchors, "anchor long, key long, times int")
+    shared = found.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
+    shared = found.join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("shared"))
+    shared = shared.join(source.groupBy("key").agg(F.count("*").cast("int").alias("texts")), "key")
     # The same columns as in ``_cut``, so that Spark shuffles the texts once for both joins.
-    near = source.join(shared, "key").mapInArrow(edges, "edge long, key long, at int")
-    repeated = near.groupBy("edge").agg(F.count("*").alias("copies")).where("copies > 1")
-    steps = near.join(repeated, "edge").groupBy("key").agg(
-        F.array_sort(F.collect_set(F.struct("at", "copies"))).alias("steps"))
+    near = source.join(shared, "key").mapInArrow(edges, "edge long, key long, at int, texts int")
+    repeated = near.groupBy("edge").agg(F.sum("texts").alias("copies")).where("copies > 1")
+    # Position and number of copies travel as one number.
+    step = F.shiftleft(F.col("at").cast("long"), 32) + F.least("copies", F.lit((1 << 31) - 1))
+    steps = near.join(repeated, "edge").groupBy("key").agg(F.array_sort(F.collect_set(step)).alias("steps"))
     return steps.mapInArrow(lambda batches: map(lambda b: _compact(b, span_words), batches),
-                            "key long, starts array<int>, ends array<int>, copies array<long>")
+                            "key long, starts array<int>, ends array<int>, copies array<int>")
 
 
 def _compact(batch: pa.RecordBatch, span: int) -> pa.RecordBatch:
     """Merge edges that follow each other with equal numbers of copies."""
     steps, key = batch.column("steps"), batch.column("key")
-    flat = steps.flatten()
-    at, copies = (flat.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+    flat = steps.flatten().to_numpy()
+    at, copies = flat >> 32, flat & 0xFFFFFFFF
     offsets = steps.offsets.to_numpy() - (steps.offsets[0].as_py() if len(steps) else 0)
     new = np.ones(len(at) + 1, dtype=bool)
     new[1:-1] = (at[1:] != at[:-1] + 1) | (copies[1:] != copies[:-1])
@@ -116,7 +124,7 @@ def _compact(batch: pa.RecordBatch, span: int) -> pa.RecordBatch:
     last = np.flatnonzero(new[1:])
     bounds = pa.array(np.searchsorted(first, offsets).astype(np.int32))
     lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in
-             (at[first].astype(np.int32), (at[last] + span).astype(np.int32), copies[first].astype(np.int64))]
+             (at[first].astype(np.int32), (at[last] + span).astype(np.int32), copies[first].astype(np.int32))]
     return pa.RecordBatch.from_arrays([key, *lists], ["key", "starts", "ends", "copies"])
 
 
