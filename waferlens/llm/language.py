@@ -223,7 +223,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
 
     def label(batches):
         for batch in batches:
-            for part in text_slices(batch, place):
+            for part in text_slices(batch, place, 1 << 20):
                 found, scores = predict(shared.value, part.column(place))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), pa.array(found, pa.string()), pa.array(scores)],
                                                  [*names, out_col, score_col])

@@ -29,6 +29,8 @@ from waferlens.llm.words import RunningHash, text_slices, utf8
 BLANK_MARK = "▁"
 #: How far below the lowest score a character without a piece is rated.
 UNKNOWN_PENALTY = 10.0
+#: Bytes (or ids) that are encoded (or decoded) together, about. Each takes some 200 bytes of memory.
+PLACES_AT_ONCE = 1 << 18
 _BLANK = 0x20
 
 
@@ -232,6 +234,15 @@ def decode(ids: pa.ListArray, pieces: Pieces) -> pa.Array:
         return pa.array([b.as_py().decode(errors="replace") for b in binary], pa.string())
 
 
+def _id_slices(batch: pa.RecordBatch, column: int):
+    """Cut a batch so that each part holds about PLACES_AT_ONCE ids; no list is cut."""
+    offsets, at = batch.column(column).offsets.to_numpy(), 0
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PLACES_AT_ONCE, side="right")) - 1)
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def _with_column(df: DataFrame, pieces: Pieces, in_col: str, out_col: str, of, kind, slices) -> DataFrame:
     place, names = df.columns.index(in_col), [c for c in df.columns if c != out_col]
     shared = df.sparkSession.sparkContext.broadcast(pieces)
@@ -246,9 +257,10 @@ def _with_column(df: DataFrame, pieces: Pieces, in_col: str, out_col: str, of, k
 
 def with_piece_ids(df: DataFrame, pieces: Pieces, text_col: str = "text", out_col: str = "piece_ids") -> DataFrame:
     """Add the piece ids of ``text_col`` as ``out_col`` (array<int>), keeping all other columns."""
-    return _with_column(df, pieces, text_col, out_col, encode, ArrayType(IntegerType()), text_slices)
+    return _with_column(df, pieces, text_col, out_col, encode, ArrayType(IntegerType()),
+                        lambda batch, column: text_slices(batch, column, PLACES_AT_ONCE))
 
 
 def with_decoded_text(df: DataFrame, pieces: Pieces, ids_col: str = "piece_ids", out_col: str = "decoded") -> DataFrame:
     """Add the text that ``ids_col`` stands for as ``out_col``, keeping all other columns."""
-    return _with_column(df, pieces, ids_col, out_col, decode, StringType(), lambda batch, _: [batch])
+    return _with_column(df, pieces, ids_col, out_col, decode, StringType(), _id_slices)

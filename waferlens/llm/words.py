@@ -121,12 +121,12 @@ def split_words(column: pa.Array, inside: np.ndarray = NOT_BLANK, fold_case: boo
     return Words(data, np.searchsorted(start, offsets), start, end, running.between(start, end), running)
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about SLICE_BYTES of text; no text is cut."""
+def text_slices(batch: pa.RecordBatch, column: str | int = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds about ``most`` bytes of text; no text is cut."""
     _, offsets = utf8(batch.column(column))
     at = 0
     while at < len(offsets) - 1:
-        end = int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1
         end = max(end, at + 1)
         yield batch.slice(at, end - at)
         at = end
