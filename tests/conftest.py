@@ -1,18 +1,13 @@
-"""Shared fixtures: a local Spark session, the test-data folder and DuckDB views."""
+"""Shared fixtures: a local Spark session and the test-data folder."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("probe_measurements", "wafer_maps", "map_annotations", "wafer_stats", "wafer_predictions")
-
-
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -33,42 +28,3 @@ def spark() -> SparkSession:
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="waferlens-tests-"))
     return session
-
-
-def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.sql("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{sf_dir}/{t}.parquet'")
-    return con
-
-
-def _norm(v, places: int):
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, places)
-    if hasattr(v, "tzinfo") and v.tzinfo is not None:
-        return v.replace(tzinfo=None)
-    if isinstance(v, (bytes, bytearray)):
-        return bytes(v)
-    return v
-
-
-def normalized_rows(rows, places: int = 9) -> list:
-    return sorted((tuple(_norm(x, places) for x in r) for r in rows), key=repr)
-
-
-def assert_same_rows(df, con: duckdb.DuckDBPyConnection, sql: str, places: int = 9) -> None:
-    got = normalized_rows(df.collect(), places)
-    want = normalized_rows(con.sql(sql).fetchall(), places)
-    assert len(got) == len(want)
-    assert got == want
-
-
-def plan_text(df) -> str:
-    """The formatted physical plan of ``df``."""
-    import contextlib
-    import io
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        df.explain("formatted")
-    return buf.getvalue()

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pytest
-from conftest import duck
+from comparing import duck
 from pyspark.sql import functions as F
 
 from waferlens.config import BACKFILL_PRODUCT_RULES, DEFAULT_GEOMETRY, DEFAULT_PRODUCT_RULES

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 import pytest
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from waferlens.operators import maps as M
@@ -158,7 +158,7 @@ def test_value_quantiles_rank_window(spark, data_dir):
 
 
 def test_assembly_spreads_hot_runs_by_site_before_grouping_by_run(spark, data_dir):
-    from conftest import plan_text
+    from comparing import plan_text
     from waferlens.operators import measurements as MS_ops
     raw = spark.read.parquet(f"{data_dir}/sf0.01/probe_measurements.parquet")
     plan = plan_text(M.maps_from_summaries(M.run_summaries(M.run_sites(MS_ops.select_measurements(raw)))))

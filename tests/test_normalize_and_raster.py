@@ -7,7 +7,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

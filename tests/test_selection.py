@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 import pytest
-from conftest import assert_same_rows, duck, plan_text
+from comparing import assert_same_rows, duck, plan_text
 
 from waferlens.operators import measurements as MS
 from waferlens.plans import measurement_jobs as MJ

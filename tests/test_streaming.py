@@ -125,9 +125,10 @@ def test_long_running_maps_stream_resumes(spark, data_dir, workdir):
     q = STJ.start_maps_stream(spark, f"{workdir}/in", f"{workdir}/live", every="1 second")
     q.processAllAvailable()
     q.stop()
-    from waferlens.sources.tables import read_maintained
-    got = read_maintained(spark, f"{workdir}/live/wafer_maps")
+    from waferlens.config import RUN_KEY
+    from waferlens.sources.tables import read_current
     want = MJ.wafer_maps_batch(spark, src)
+    got = read_current(spark, f"{workdir}/live/wafer_maps", RUN_KEY, want.schema)
     assert _maps_rows(got).exceptAll(_maps_rows(want)).count() == 0
     assert _maps_rows(want).exceptAll(_maps_rows(got)).count() == 0
 

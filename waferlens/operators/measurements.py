@@ -138,19 +138,22 @@ def run_health(raw: DataFrame, cfg: SelectionConfig = SelectionConfig(), geometr
     geometry = geometry or DEFAULT_GEOMETRY
     sel = filter_measurements(raw, cfg)
     delay_us = F.unix_micros("IngestedAt") - F.unix_micros("MeasurementSeriesStartTime")
-    sites = (sel.groupBy(*_run_columns(), F.col("X_InputSubstrate").alias("x"), F.col("Y_InputSubstrate").alias("y"))
-             .agg(F.count(F.lit(1)).alias("rows"),
-                  F.count_distinct("ValueReal", "MeasurementSeriesStartTime", "SerialNumber").alias("distinct_rows"),
-                  F.count_distinct("ValueReal").alias("values"),
-                  F.bool_or(F.isnan("ValueReal")).alias("has_nan"),
-                  F.count_if(delay_us > F.lit(delay_seconds * 1_000_000)).alias("late_rows"),
+    # Equal readings of a site are counted first, NULL equal to NULL.
+    readings = (sel.groupBy(*_run_columns(), F.col("X_InputSubstrate").alias("x"), F.col("Y_InputSubstrate").alias("y"),
+                            "ValueReal", "MeasurementSeriesStartTime", "SerialNumber")
+                .agg(F.count(F.lit(1)).alias("rows"),
+                     F.count_if(delay_us > F.lit(delay_seconds * 1_000_000)).alias("late_rows")))
+    sites = (readings.groupBy(*RUN_KEY, "x", "y")
+             .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
+                  (~F.min("ValueReal").eqNullSafe(F.max("ValueReal"))).alias("conflicting"),
+                  F.bool_or(F.isnan("ValueReal")).alias("has_nan"), F.sum("late_rows").alias("late_rows"),
                   F.collect_set("MeasurementSeriesStartTime").alias("starts")))
     g = geometry_lookup(F.col("Chip"), geometry)
     beyond = (F.coalesce((F.col("x") < g["x0"]) | (F.col("x") > g["x1"]), F.lit(False))
               | F.coalesce((F.col("y") < g["y0"]) | (F.col("y") > g["y1"]), F.lit(False)))
     return (sites.groupBy(*RUN_KEY)
             .agg(F.sum("rows").alias("rows"), F.sum(F.col("rows") - F.col("distinct_rows")).alias("copies"),
-                 F.count(F.lit(1)).alias("sites"), F.count_if(F.col("values") >= 2).alias("conflicting_sites"),
+                 F.count(F.lit(1)).alias("sites"), F.count_if("conflicting").alias("conflicting_sites"),
                  F.count_if(F.col("has_nan")).alias("nan_sites"), F.sum("late_rows").alias("late_rows"),
                  F.size(F.array_distinct(F.flatten(F.collect_list("starts")))).cast("long").alias("start_times"),
                  F.count_if(beyond).alias("sites_beyond_limits")))

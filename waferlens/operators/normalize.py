@@ -66,16 +66,16 @@ def normalize(maps: DataFrame, vmin: float | None = None, vmax: float | None = N
     return e.select(*RUN_KEY, "x", "y", "value", normalized_value(c, lo, hi).alias(out_col))
 
 
-def approx_median_center(maps: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Center readings on an approximate median for runs too large to sort in one row.
+def approx_median_center(maps: DataFrame) -> DataFrame:
+    """Center readings on a middle reading of their run instead of its exact median.
 
-    Works on the exploded sample table: a window per run computes
-    ``percentile_approx`` (rank error at most k / ``accuracy``) in one shuffle,
-    with a bounded sketch per run whatever its size.
+    The value is the lower of the two middle ones, found inside the map's own
+    row, so nothing is shuffled.
     """
-    e = _entries(usable_maps(maps))
-    m = F.percentile_approx("value", 0.5, accuracy).over(Window.partitionBy(*RUN_KEY))
-    return e.select(*RUN_KEY, "x", "y", "value", (F.col("value") - m).alias("centered"))
+    values = F.array_sort(F.map_values("WafermapDict"))
+    middle = F.element_at(values, F.ceil(F.size("WafermapDict") / 2).cast("int"))
+    e = _entries(usable_maps(maps).withColumn("middle", middle), "middle")
+    return e.select(*RUN_KEY, "x", "y", "value", (F.col("value") - F.col("middle")).alias("centered"))
 
 
 def global_normalization_bounds(maps: DataFrame) -> DataFrame:

@@ -13,8 +13,7 @@ from waferlens.operators import measurements as MS
 from waferlens.operators import raster as R
 from waferlens.operators import scoring as SC
 from waferlens.sources.locations import load
-from waferlens.sources.tables import (ensure_checkpoint_dir, materialize, new_workspace, path_exists,
-                                      read_maintained, upsert)
+from waferlens.sources.tables import materialize, new_workspace, read_current, write_changes
 
 MERGE_CUTOFF = datetime(2026, 4, 1, tzinfo=timezone.utc)
 
@@ -32,32 +31,30 @@ def _map_rows(maps: DataFrame) -> DataFrame:
                     F.col("v").alias("RhMeasurement"), "MeasurementSeriesStartTime")
 
 
-def merge_readings(spark: SparkSession, selected: DataFrame, maps_path: str, quarantine_path: str,
-                   buckets: int = 64) -> None:
-    """Upsert newly selected readings into a maintained maps table.
+def merge_readings(spark: SparkSession, new: DataFrame, readings: DataFrame, maps_path: str, quarantine_path: str,
+                   batch_id: int) -> None:
+    """Merge newly selected readings into a maintained maps table, as its batch ``batch_id`` (the first is 0).
 
-    Only runs touched by the new rows are re-summarized: their stored entries
-    (or quarantined rows) are combined with the new rows and assembled again,
-    so the table equals a full recompute. Runs that became conflicted are
-    deleted from the maps and quarantined with all their rows; untouched runs
-    keep their rows and GeneratedAt.
+    Only runs touched by the new rows are assembled again, from their stored
+    entries (or quarantined rows) and the new rows, so the table equals a full
+    recompute. Runs that became conflicted are deleted from the maps and
+    quarantined with all their rows of ``readings``, as they landed; untouched
+    runs keep their rows and GeneratedAt.
     """
-    ensure_checkpoint_dir(spark)
-    touched = selected.select(*RUN_KEY).distinct()
-    parts = [selected.select(*[F.col(c) for c in M_SELECTED_COLUMNS])]
-    if path_exists(spark, maps_path):
-        parts.append(_map_rows(_semi(read_maintained(spark, maps_path), touched)))
-    if path_exists(spark, quarantine_path):
-        parts.append(_semi(read_maintained(spark, quarantine_path), touched).select(*M_SELECTED_COLUMNS))
-    combined = parts[0]
-    for p in parts[1:]:
-        combined = combined.unionByName(p)
-    # Cut the read of the stored tables out of the lineage before they are rewritten.
-    combined = combined.checkpoint(eager=True)
-    summaries = M.run_summaries(M.run_sites(combined)).checkpoint(eager=True)
-    bad = summaries.where(F.col("conflicted")).select(*RUN_KEY)
-    upsert(M.maps_from_summaries(summaries), maps_path, RUN_KEY, deletes=bad, buckets=buckets)
-    upsert(M.conflicted_rows(combined, summaries), quarantine_path, RUN_KEY, buckets=buckets)
+    touched = new.select(*RUN_KEY).distinct()
+    combined = new.select(*M_SELECTED_COLUMNS)
+    if batch_id > 0:
+        schema = M.maps_from_summaries(M.run_summaries(M.run_sites(new))).schema
+        stored = read_current(spark, maps_path, RUN_KEY, schema)
+        held = read_current(spark, quarantine_path, RUN_KEY, combined.schema)
+        combined = combined.unionByName(_map_rows(_semi(stored, touched))).unionByName(_semi(held, touched))
+    summaries = M.run_summaries(M.run_sites(combined)).persist()
+    try:
+        bad = summaries.where(F.col("conflicted")).select(*RUN_KEY)
+        write_changes(M.maps_from_summaries(summaries), maps_path, batch_id, deletes=bad)
+        write_changes(M.conflicted_rows(readings.select(*M_SELECTED_COLUMNS), summaries), quarantine_path, batch_id)
+    finally:
+        summaries.unpersist()
 
 
 M_SELECTED_COLUMNS = ("WaferNr", "MeasurementSession", "MeasurementSeries", "MeasurementName", "Chip",
@@ -69,11 +66,13 @@ def incremental_map_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build maps from rows landed before the cutoff, then merge the later rows as an upsert."""
     out = new_workspace(spark, "incremental_map_upsert")
     raw = load(spark, base_dir, "probe_measurements")
-    cutoff = F.lit(MERGE_CUTOFF)
     maps_path, quarantine_path = f"{out}/wafer_maps", f"{out}/quarantine"
-    merge_readings(spark, MS.select_measurements(raw.where(F.col("IngestedAt") < cutoff)), maps_path, quarantine_path)
-    merge_readings(spark, MS.select_measurements(raw.where(F.col("IngestedAt") >= cutoff)), maps_path, quarantine_path)
-    return read_maintained(spark, maps_path)
+    landed = F.col("IngestedAt") < F.lit(MERGE_CUTOFF)
+    early, everything = MS.select_measurements(raw.where(landed)), MS.select_measurements(raw)
+    merge_readings(spark, early, early, maps_path, quarantine_path, 0)
+    merge_readings(spark, MS.select_measurements(raw.where(~landed)), everything, maps_path, quarantine_path, 1)
+    schema = M.maps_from_summaries(M.run_summaries(M.run_sites(everything))).schema
+    return read_current(spark, maps_path, RUN_KEY, schema)
 
 
 def refresh_layers(spark: SparkSession, raw: DataFrame, out_dir: str, cfg: SelectionConfig = SelectionConfig(),

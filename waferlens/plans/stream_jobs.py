@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from waferlens.config import RUN_KEY, STATS_RUN_KEY
+from waferlens.operators import maps as M
 from waferlens.operators import measurements as MS
+from waferlens.operators import raster as R
 from waferlens.operators import scoring as SC
 from waferlens.schemas import WAFER_MAPS
-from waferlens.sources.locations import load_stream
-from waferlens.sources.tables import new_workspace, path_exists, read_maintained
+from waferlens.sources.locations import load, load_stream
+from waferlens.sources.tables import new_workspace, path_exists, read_current
 from waferlens.streaming import runs as ST
 
 
@@ -25,18 +28,22 @@ def _run(query_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A batch view of what the stream's handlers summarize; used for its schema, never run."""
+    return ST.changed_summaries(ST.run_state(load(spark, base_dir, "probe_measurements")))
+
+
 def start_maps_stream(spark: SparkSession, base_dir: str, out_dir: str, every: str = "1 minute",
-                      rasters: bool = False, buckets: int = 64) -> StreamingQuery:
+                      rasters: bool = False) -> StreamingQuery:
     """Start a long-running stream keeping the maps (and optionally the images) current.
 
     Runs a micro-batch every ``every`` until stopped; returns the running query.
-    Restarting with the same ``out_dir`` (and ``buckets``) resumes from its
-    checkpoint. Size ``buckets`` so one bucket of the maps table is about a
-    gigabyte: a micro-batch then rewrites only the buckets its runs fall in.
+    Restarting with the same ``out_dir`` resumes from its checkpoint.
     """
     raw = load_stream(spark, base_dir, "probe_measurements")
-    also = ST.rasters_also(f"{out_dir}/wafer_rasters", buckets=buckets) if rasters else None
-    handler = ST.maps_handler(f"{out_dir}/wafer_maps", f"{out_dir}/quarantine", buckets=buckets, also=also)
+    also = ST.rasters_also(f"{out_dir}/wafer_rasters") if rasters else None
+    handler = ST.maps_handler(f"{out_dir}/wafer_maps", f"{out_dir}/quarantine", MS.select_measurements(load(spark, base_dir, "probe_measurements")),
+                              also=also)
     return (ST.run_state(raw).writeStream.outputMode("update").foreachBatch(handler)
             .option("checkpointLocation", f"{out_dir}/_checkpoints/maps")
             .trigger(processingTime=every).start())
@@ -52,24 +59,29 @@ def selected_measurements_stream(spark: SparkSession, base_dir: str, out_dir: st
 
 
 def maps_stream(spark: SparkSession, base_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
-                rasters: bool = False, buckets: int = 64) -> DataFrame:
+                rasters: bool = False) -> DataFrame:
     """Keep one current map per run; optionally re-rasterize only changed runs."""
     raw = load_stream(spark, base_dir, "probe_measurements", max_files_per_trigger)
-    also = ST.rasters_also(f"{out_dir}/wafer_rasters", buckets=buckets) if rasters else None
-    handler = ST.maps_handler(f"{out_dir}/wafer_maps", f"{out_dir}/quarantine", buckets=buckets, also=also)
+    also = ST.rasters_also(f"{out_dir}/wafer_rasters") if rasters else None
+    handler = ST.maps_handler(f"{out_dir}/wafer_maps", f"{out_dir}/quarantine", MS.select_measurements(load(spark, base_dir, "probe_measurements")),
+                              also=also)
     writer = ST.run_state(raw).writeStream.outputMode("update").foreachBatch(handler)
     _run(writer, f"{out_dir}/_checkpoints/maps")
-    return read_maintained(spark, f"{out_dir}/wafer_rasters" if rasters else f"{out_dir}/wafer_maps")
+    maps = M.maps_from_summaries(_summaries(spark, base_dir))
+    if rasters:
+        return read_current(spark, f"{out_dir}/wafer_rasters", RUN_KEY, R.rasterize(maps).schema)
+    return read_current(spark, f"{out_dir}/wafer_maps", RUN_KEY, maps.schema)
 
 
 def statistics_stream(spark: SparkSession, base_dir: str, out_dir: str,
-                      max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep one current statistics row per run."""
     raw = load_stream(spark, base_dir, "probe_measurements", max_files_per_trigger)
     writer = ST.run_state(raw).writeStream.outputMode("update").foreachBatch(
-        ST.statistics_handler(f"{out_dir}/wafer_stats", buckets=buckets))
+        ST.statistics_handler(f"{out_dir}/wafer_stats"))
     _run(writer, f"{out_dir}/_checkpoints/stats")
-    return read_maintained(spark, f"{out_dir}/wafer_stats")
+    schema = SC.wafer_statistics(_summaries(spark, base_dir)).schema
+    return read_current(spark, f"{out_dir}/wafer_stats", STATS_RUN_KEY, schema)
 
 
 def scoring_stream(spark: SparkSession, base_dir: str, out_dir: str,
@@ -89,7 +101,8 @@ def daily_yield_stream_job(spark: SparkSession, base_dir: str, out_dir: str,
     writer = SC.daily_summary(preds).writeStream.outputMode("update").foreachBatch(
         ST.summary_handler(f"{out_dir}/summary"))
     _run(writer, f"{out_dir}/_checkpoints/summary")
-    return SC.newest_first(read_maintained(spark, f"{out_dir}/summary"))
+    schema = SC.daily_summary(load(spark, base_dir, "wafer_predictions")).schema
+    return SC.newest_first(read_current(spark, f"{out_dir}/summary", ["prediction_date"], schema))
 
 
 def evicting_maps_stream(spark: SparkSession, base_dir: str, out_dir: str,

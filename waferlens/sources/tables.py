@@ -1,22 +1,23 @@
 """Reading, writing and maintaining the pipeline's tables.
 
 Tables are Parquet datasets addressed by path (or catalog tables addressed by
-name). Maintained tables — those a stream keeps current — are stored
-partitioned by a hash bucket of their key, so an upsert rewrites only the
-buckets its keys fall in, and replaying the same upsert gives the same table.
+name). Maintained tables — those a stream keeps current — hold one folder
+of changed rows per batch; readers take each key's latest rows.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BUCKET_COL = "_bucket"
-MARKER_COL = "_marker"
+BATCH_COL = "batch_id"
+DELETED_COL = "is_deleted"
 
 
 def _is_catalog_name(target: str) -> bool:
@@ -112,71 +113,32 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/waferlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared checkpoint folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(scratch_root(spark))
+def null_safe_on(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
+    """Join condition on ``key``, NULL equal to NULL."""
+    return reduce(and_, [left[k].eqNullSafe(right[k]) for k in key])
 
 
-def bucket_of(key: Sequence[str], buckets: int) -> Column:
-    """Stable hash bucket of a key; NULL key parts hash consistently."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+def write_changes(updates: DataFrame, path: str, batch_id: int, deletes: DataFrame | None = None) -> None:
+    """Store one batch of changes to a maintained table: new rows, and marks for deleted keys.
 
-
-def _null_safe_on(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
-    cond = None
-    for k in key:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def read_maintained(spark: SparkSession, path: str) -> DataFrame:
-    """Current rows of a table kept by :func:`upsert`, without bookkeeping columns."""
-    df = spark.read.parquet(path)
-    return df.where(F.col(MARKER_COL).isNull()).drop(BUCKET_COL, MARKER_COL)
+    Only the batch's own folder is written, so stored rows can't be lost, and
+    a replayed batch replaces itself.
+    """
+    rows = updates.withColumn(DELETED_COL, F.lit(False))
+    if deletes is not None:
+        rows = rows.unionByName(deletes.withColumn(DELETED_COL, F.lit(True)), allowMissingColumns=True)
+    rows.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
 
 
-def upsert(updates: DataFrame, path: str, key: Sequence[str], deletes: DataFrame | None = None,
-           buckets: int = 64) -> None:
-    """Merge ``updates`` into the maintained table at ``path`` by ``key``.
+def read_current(spark: SparkSession, path: str, key: Sequence[str], schema: StructType) -> DataFrame:
+    """Current rows of a maintained table: those of each key's latest batch, unless it deleted the key.
 
-    Rows of ``updates`` replace the stored rows with the same key (NULL equal to
-    NULL); keys in ``deletes`` are removed. Only the hash buckets holding a
-    changed key are read and rewritten, via dynamic partition overwrite. The
-    merged buckets are checkpointed first, cutting the read of ``path`` out of
-    the lineage before those buckets are replaced. The operation is idempotent,
-    so a replayed micro-batch leaves the table as it was.
+    A table without any batch is empty.
     """
-    spark = updates.sparkSession
-    ensure_checkpoint_dir(spark)
-    key = list(key)
-    cols = updates.columns
-    upd = updates.withColumn(BUCKET_COL, bucket_of(key, buckets))
-    changed = upd.select(*key, BUCKET_COL)
-    if deletes is not None:
-        changed = changed.unionByName(deletes.select(*key).withColumn(BUCKET_COL, bucket_of(key, buckets)))
-    changed = changed.dropDuplicates()
-
-    # The touched bucket ids are at most ``buckets`` small integers.
-    touched = [r[0] for r in changed.select(BUCKET_COL).distinct().collect()]
-    if not touched:
-        return
-    markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET_COL} int").select(
-        *[F.lit(None).cast(updates.schema[c].dataType).alias(c) for c in cols],
-        F.col(BUCKET_COL), F.lit(True).alias(MARKER_COL))
-    new_rows = upd.select(*cols, BUCKET_COL, F.lit(None).cast("boolean").alias(MARKER_COL))
-
-    if path_exists(spark, path):
-        old = (spark.read.parquet(path)
-               .where(F.col(MARKER_COL).isNull() & F.col(BUCKET_COL).isin(touched))
-               .select(*cols, BUCKET_COL, MARKER_COL))
-        kept = old.join(changed, _null_safe_on(old, changed, key), "left_anti")
-        merged = kept.unionByName(new_rows).unionByName(markers)
-        merged = merged.repartition(F.col(BUCKET_COL)).checkpoint(eager=True)
-    else:
-        merged = new_rows.unionByName(markers).repartition(F.col(BUCKET_COL))
-    (merged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COL)
-     .parquet(path))
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    stored = StructType(list(schema.fields)).add(DELETED_COL, "boolean").add(BATCH_COL, "long")
+    rows = spark.read.schema(stored).parquet(path)
+    latest = rows.groupBy(*key).agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return (rows.join(latest, null_safe_on(rows, latest, [*key, BATCH_COL]), "left_semi")
+            .where(~F.col(DELETED_COL)).drop(DELETED_COL, BATCH_COL))

@@ -5,8 +5,8 @@ aggregation keyed by run. Its state per run is the set of distinct
 (x, y, value) sites seen so far, plus the earliest start, serial and level, so
 re-delivered copies are absorbed and a restart resumes from the checkpoint.
 Each micro-batch emits the runs it changed (update mode); a ``foreachBatch``
-handler re-summarizes just those runs with the batch code and upserts them
-into the stored tables, an idempotent step, so a replayed batch is harmless.
+handler re-summarizes just those runs with the batch code and stores them as
+that batch's changes, which a replayed batch replaces.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from waferlens.operators import maps as M
 from waferlens.operators import measurements as MS
 from waferlens.operators import raster as R
 from waferlens.operators import scoring as SC
-from waferlens.sources.tables import upsert
+from waferlens.sources.tables import write_changes
 
 STATE_SITES = "site_values"
 
@@ -66,55 +66,55 @@ def changed_summaries(changed: DataFrame) -> DataFrame:
     return M.run_summaries(M.run_sites(state_rows(changed)))
 
 
-def maps_handler(maps_path: str, quarantine_path: str, buckets: int = 64,
+def maps_handler(maps_path: str, quarantine_path: str, readings: DataFrame,
                  also: Callable[[DataFrame, DataFrame, int], None] | None = None):
-    """foreachBatch: upsert changed runs' maps; delete and quarantine conflicted runs."""
+    """foreachBatch: store changed runs' maps; delete conflicted runs and quarantine their rows.
+
+    ``readings`` is a batch view of the selected readings. Quarantined rows come
+    from it as they landed, copies included.
+    """
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        rows = state_rows(changed)
-        summaries = M.run_summaries(M.run_sites(rows)).persist()
+        summaries = changed_summaries(changed).persist()
         try:
             maps = M.maps_from_summaries(summaries)
             bad = summaries.where(F.col("conflicted")).select(*RUN_KEY)
-            upsert(maps, maps_path, RUN_KEY, deletes=bad, buckets=buckets)
-            upsert(M.conflicted_rows(rows, summaries), quarantine_path, RUN_KEY, buckets=buckets)
+            write_changes(maps, maps_path, batch_id, deletes=bad)
+            write_changes(M.conflicted_rows(readings, summaries), quarantine_path, batch_id)
             if also is not None:
                 also(maps, bad, batch_id)
         finally:
             summaries.unpersist()
-            changed.unpersist()
     return handle
 
 
-def statistics_handler(stats_path: str, buckets: int = 64):
-    """foreachBatch: upsert changed runs' statistics; delete runs that became conflicted."""
+def statistics_handler(stats_path: str):
+    """foreachBatch: store changed runs' statistics; delete runs that became conflicted."""
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         summaries = changed_summaries(changed).persist()
         try:
-            stats = SC.wafer_statistics(summaries)
             bad = summaries.where(F.col("conflicted")).select(
                 *[F.col(a).alias(b) for a, b in zip(RUN_KEY, STATS_RUN_KEY)])
-            upsert(stats, stats_path, STATS_RUN_KEY, deletes=bad, buckets=buckets)
+            write_changes(SC.wafer_statistics(summaries), stats_path, batch_id, deletes=bad)
         finally:
             summaries.unpersist()
     return handle
 
 
-def rasters_also(rasters_path: str, cfg: RasterConfig = RasterConfig(), buckets: int = 64):
-    """Extra foreachBatch step: re-rasterize only the changed maps and upsert their images."""
+def rasters_also(rasters_path: str, cfg: RasterConfig = RasterConfig()):
+    """Extra foreachBatch step: render only the changed maps, once, and store their images."""
 
     def step(maps: DataFrame, deleted: DataFrame, batch_id: int) -> None:
-        upsert(R.rasterize(maps, cfg), rasters_path, RUN_KEY, deletes=deleted, buckets=buckets)
+        write_changes(R.rasterize(maps, cfg), rasters_path, batch_id, deletes=deleted)
     return step
 
 
-def summary_handler(summary_path: str, buckets: int = 16):
-    """foreachBatch: upsert the dates a micro-batch changed into the stored summary."""
+def summary_handler(summary_path: str):
+    """foreachBatch: store the dates a micro-batch changed."""
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        upsert(changed, summary_path, ["prediction_date"], buckets=buckets)
+        write_changes(changed, summary_path, batch_id)
     return handle
 
 
@@ -122,6 +122,7 @@ def evicted_maps_handler(out_dir: str):
     """foreachBatch for the evicting stream: finalized runs are written once, per batch id."""
 
     def handle(finalized: DataFrame, batch_id: int) -> None:
+        finalized = finalized.persist()
         rows = state_rows(finalized)
         summaries = M.run_summaries(M.run_sites(rows)).persist()
         try:
@@ -131,4 +132,5 @@ def evicted_maps_handler(out_dir: str):
              .parquet(f"{out_dir}/quarantine/batch_id={batch_id}"))
         finally:
             summaries.unpersist()
+            finalized.unpersist()
     return handle
