@@ -157,7 +157,7 @@ def test_results_do_not_depend_on_input_order_or_partitioning(spark, data_dir):
     raw = spark.read.parquet(f"{data_dir}/odd/probe_measurements.parquet")
 
     def result(df):
-        s = M.run_summaries(M.run_sites(MS.select_measurements(df)))
+        s = M.run_summaries(M.run_sites(MS.select_measurements(df), labels=True))
         stats = SC.wafer_statistics(s).drop("wafermap", "wafermap_normalized")
         maps = M.maps_from_summaries(s).select(*KEY, F.to_json(F.map_entries("WafermapDict")).alias("m"),
                                                "MeasurementCount", "MeasurementSeriesStartTime")

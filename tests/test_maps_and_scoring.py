@@ -69,7 +69,7 @@ def test_statistics_from_sites(spark):
             _sel("A", "P1", 3, 1, 46.0), _sel("A", "P1", 3, 1, 46.0),
             _sel("N", "P1", 1, 1, 40.0), _sel("N", "P1", 2, 1, float("nan"))]
     stats = {r.substrate_id: r for r in
-             SC.wafer_statistics(M.run_summaries(M.run_sites(spark.createDataFrame(rows, SELECTED_MEASUREMENTS))))
+             SC.wafer_statistics(M.run_summaries(M.run_sites(spark.createDataFrame(rows, SELECTED_MEASUREMENTS), labels=True)))
              .collect()}
     a = stats["A"]
     assert (a.min_value, a.max_value, a.measurement_count, a.serial) == (40.0, 46.0, 3, "S1")

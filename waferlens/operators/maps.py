@@ -22,16 +22,18 @@ from waferlens.functions.scoring import exact_mean
 SITE_ENTRY = "entries"
 
 
-def run_sites(selected: DataFrame) -> DataFrame:
+def run_sites(selected: DataFrame, labels: bool = False) -> DataFrame:
     """One row per run and distinct coordinate (NULL equal to NULL).
 
     ``lo``/``hi`` are the least and greatest reading there (NaN ranks highest);
-    they differ only at a conflicting site.
+    they differ only at a conflicting site. ``labels`` adds serial and series
+    suffix, which only statistics need: Spark sorts the readings to find the
+    least of a text, and hashes them otherwise.
     """
+    texts = [F.min("Serial").alias("serial"), F.min("SeriesSuffix").alias("series_suffix")] if labels else []
     return (selected.groupBy(*RUN_KEY, "X_OnWafer", "Y_OnWafer")
             .agg(F.min("RhMeasurement").alias("lo"), F.max("RhMeasurement").alias("hi"),
-                 F.min("MeasurementSeriesStartTime").alias("start"),
-                 F.min("Serial").alias("serial"), F.min("SeriesSuffix").alias("suffix")))
+                 F.min("MeasurementSeriesStartTime").alias("start"), *texts))
 
 
 def _site_conflicts(lo: Column, hi: Column) -> Column:
@@ -41,16 +43,17 @@ def _site_conflicts(lo: Column, hi: Column) -> Column:
 def run_summaries(sites: DataFrame) -> DataFrame:
     """One row per run: its sorted site entries, conflict flag and raw statistics.
 
-    Statistics are over entry values (one per distinct site), not rows.
+    Statistics are over entry values (one per distinct site), not rows. Labels
+    are there if the sites have them.
     """
+    labels = [F.min(c).alias(c) for c in ("serial", "series_suffix") if c in sites.columns]
     entry = F.struct(F.col("X_OnWafer"), F.col("Y_OnWafer"), F.col("lo").alias("value"))
     return (sites.groupBy(*RUN_KEY)
             .agg(F.array_sort(F.collect_list(entry)).alias(SITE_ENTRY),
                  F.bool_or(_site_conflicts(F.col("lo"), F.col("hi"))).alias("conflicted"),
                  F.count(F.lit(1)).alias("MeasurementCount"),
                  F.min("start").alias("MeasurementSeriesStartTime"),
-                 F.min("serial").alias("serial"), F.min("suffix").alias("series_suffix"),
-                 F.min("lo").alias("min_value"), F.max("lo").alias("max_value"),
+                 *labels, F.min("lo").alias("min_value"), F.max("lo").alias("max_value"),
                  exact_mean(F.col("lo")).alias("mean_value")))
 
 

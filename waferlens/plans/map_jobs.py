@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waferlens.config import RasterConfig
 from waferlens.operators import maps as M
 from waferlens.operators import normalize as N
 from waferlens.operators import raster as R
@@ -81,7 +82,12 @@ def grid_hull_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.grid_hull_coverage(_maps(spark, base_dir))
 
 
-def wafer_rasters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rasterize every stored map into the stored image table."""
-    out = new_workspace(spark, "wafer_rasters")
-    return materialize(R.rasterize(_maps(spark, base_dir)), f"{out}/wafer_rasters")
+def raster_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each image changes when fixed normalization bounds replace the run's own."""
+    return R.raster_change(_maps(spark, base_dir), RasterConfig(vmin=FIXED_VMIN, vmax=FIXED_VMAX))
+
+
+def wafer_rasters(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Rasterize every stored map into the image table at ``target``, by default one in a fresh folder."""
+    target = target or f"{new_workspace(spark, 'wafer_rasters')}/wafer_rasters"
+    return materialize(R.rasterize(_maps(spark, base_dir)), target)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from waferlens.config import BACKFILL_PRODUCT_RULES, SelectionConfig
 from waferlens.operators import maps as M
 from waferlens.operators import measurements as MS
+from waferlens.operators import runs as RN
 from waferlens.operators import scoring as SC
 from waferlens.sources.locations import load
 from waferlens.sources.tables import materialize, new_workspace
@@ -87,6 +88,33 @@ def wafer_maps_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_wafer_maps(spark, _probe(spark, base_dir), new_workspace(spark, "wafer_maps_backfill"), cfg)
 
 
+def repair_conflicted_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add the conflicted runs to the stored maps by letting each site's latest reading stand; return their maps.
+
+    Runs whose latest readings still conflict stay in quarantine with their rows.
+    """
+    out = new_workspace(spark, "repair_conflicted_runs")
+    readings = MS.filter_measurements(_probe(spark, base_dir)).select(
+        *[F.col(a).alias(b) for a, b in MS.CANONICAL_COLUMNS], "IngestedAt")
+    summaries = materialize(M.run_summaries(M.run_sites(readings)), f"{out}/run_summaries")
+    repairs = materialize(RN.repaired_runs(M.conflicted_rows(readings, summaries)), f"{out}/repairs")
+    materialize(M.quarantine_rows(readings.drop("IngestedAt"), repairs), f"{out}/quarantine")
+    repaired = repairs.where(~F.col("conflicted")).drop("conflicted")
+    materialize(M.maps_from_summaries(summaries).unionByName(repaired.drop("replaced_sites")), f"{out}/wafer_maps")
+    return repaired
+
+
+def run_to_run_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compare each run with the same wafer's previous run, site by site."""
+    out = new_workspace(spark, "run_to_run_drift")
+    return RN.run_to_run_drift(materialize(_summaries(spark, base_dir), f"{out}/run_summaries"))
+
+
+def sites_blocking_pass(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per failing run, the fewest sites that stand between it and a pass."""
+    return RN.sites_blocking_pass(_summaries(spark, base_dir))
+
+
 def run_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every run scored straight from the raw readings."""
     return SC.run_scores(_summaries(spark, base_dir))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +86,7 @@ def refresh_layers(spark: SparkSession, raw: DataFrame, out_dir: str, cfg: Selec
     once and feed both the maps and the statistics.
     """
     selected = MS.select_measurements(raw, cfg)
-    summaries = materialize(M.run_summaries(M.run_sites(selected)), f"{out_dir}/run_summaries")
+    summaries = materialize(M.run_summaries(M.run_sites(selected, labels=True)), f"{out_dir}/run_summaries")
     materialize(M.quarantine_rows(selected, summaries), f"{out_dir}/quarantine")
     maps = materialize(M.maps_from_summaries(summaries), f"{out_dir}/wafer_maps")
     materialize(R.rasterize(maps), f"{out_dir}/wafer_rasters")
@@ -97,3 +99,45 @@ def refresh_all_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     """One call refreshing every layer from the raw readings; returns the daily summary."""
     return refresh_layers(spark, load(spark, base_dir, "probe_measurements"),
                           new_workspace(spark, "refresh_all_layers"))
+
+
+#: The tables of ``store_named_layers`` in the order in which they are built, and their layers.
+LAYER_TABLES = {
+    "silver_wafermap_raw": "silver",
+    "silver_wafermap_rasterized": "silver",
+    "bronze_wafermap_normalized": "bronze",
+    "gold_wafermap_predictions": "gold",
+    "gold_wafermap_summary": "gold",
+}
+
+
+def store_named_layers(spark: SparkSession, raw: DataFrame, names: Sequence[str] = tuple(LAYER_TABLES),
+                       cfg: SelectionConfig = SelectionConfig(), folder: str | None = None) -> DataFrame:
+    """Store maps, images, statistics, predictions and daily summary as catalog tables with the given names.
+
+    Each table is replaced as a whole, and images, predictions and summary are
+    built from the stored tables before them. ``folder`` names a place for the
+    files; without it the catalog chooses one. Returns ``table_name, layer, rows``
+    as read back by name.
+    """
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name, path=folder and f"{folder}/{name}")
+
+    maps, images, statistics, predictions, summary = names
+    summaries = M.run_summaries(M.run_sites(MS.select_measurements(raw, cfg), labels=True)).persist()
+    try:
+        stored_maps = store(M.maps_from_summaries(summaries), maps)
+        stored_statistics = store(SC.wafer_statistics(summaries), statistics)
+    finally:
+        summaries.unpersist()
+    store(R.png_column(stored_maps), images)
+    store(SC.daily_summary(store(SC.predict(stored_statistics), predictions)), summary)
+    counts = [spark.read.table(name).agg(F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), F.count(F.lit(1)).alias("rows"))
+              for name, layer in zip(names, LAYER_TABLES.values())]
+    return reduce(DataFrame.unionAll, counts)
+
+
+def named_layer_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store every layer under its usual table name and count the rows of each."""
+    return store_named_layers(spark, load(spark, base_dir, "probe_measurements"),
+                              folder=new_workspace(spark, "named_layer_tables"))

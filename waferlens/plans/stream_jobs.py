@@ -30,7 +30,7 @@ def _run(query_writer, checkpoint: str) -> None:
 
 def _summaries(spark: SparkSession, base_dir: str) -> DataFrame:
     """A batch view of what the stream's handlers summarize; used for its schema, never run."""
-    return ST.changed_summaries(ST.run_state(load(spark, base_dir, "probe_measurements")))
+    return ST.changed_summaries(ST.run_state(load(spark, base_dir, "probe_measurements")), labels=True)
 
 
 def start_maps_stream(spark: SparkSession, base_dir: str, out_dir: str, every: str = "1 minute",
@@ -84,6 +84,16 @@ def statistics_stream(spark: SparkSession, base_dir: str, out_dir: str,
     return read_current(spark, f"{out_dir}/wafer_stats", STATS_RUN_KEY, schema)
 
 
+def alerts_stream(spark: SparkSession, base_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep one current alert per run whose landed readings rule out a pass."""
+    raw = load_stream(spark, base_dir, "probe_measurements", max_files_per_trigger)
+    writer = ST.landed_readings(raw).writeStream.outputMode("update").foreachBatch(
+        ST.alerts_handler(f"{out_dir}/alerts"))
+    _run(writer, f"{out_dir}/_checkpoints/alerts")
+    schema = ST.fail_alerts(ST.landed_readings(load(spark, base_dir, "probe_measurements"))).schema
+    return read_current(spark, f"{out_dir}/alerts", RUN_KEY, schema)
+
+
 def scoring_stream(spark: SparkSession, base_dir: str, out_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Score statistics rows as they arrive and append them to the predictions table."""
@@ -140,6 +150,10 @@ def wafer_statistics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return statistics_stream(spark, base_dir, new_workspace(spark, "wafer_statistics_stream"))
 
 
+def early_fail_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return alerts_stream(spark, base_dir, new_workspace(spark, "early_fail_alerts_stream"))
+
+
 def wafer_scoring_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return scoring_stream(spark, base_dir, new_workspace(spark, "wafer_scoring_stream"))
 

@@ -73,11 +73,13 @@ def read_stream(spark: SparkSession, source: str, schema: StructType,
     return reader.parquet(source)
 
 
-def materialize(df: DataFrame, target: str, partition_by: Sequence[str] = (), comment: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, target: str, partition_by: Sequence[str] = (), comment: str | None = None,
+                path: str | None = None) -> DataFrame:
     """Replace the dataset at ``target`` with ``df`` and return a scan of it.
 
     ``target`` is a path or a catalog table name (``catalog.schema.table``);
-    a catalog table also gets ``comment``. The stored table does not keep row
+    a catalog table also gets ``comment``, and keeps its files at ``path`` if
+    one is given. The stored table does not keep row
     order, so ordered results must be sorted on read.
     """
     spark = df.sparkSession
@@ -85,6 +87,8 @@ def materialize(df: DataFrame, target: str, partition_by: Sequence[str] = (), co
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if _is_catalog_name(target):
+        if path is not None:
+            writer = writer.option("path", path)
         writer.saveAsTable(target)
         if comment is not None:
             text = comment.replace("'", "\\'")

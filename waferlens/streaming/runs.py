@@ -16,11 +16,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferlens.config import RUN_KEY, STATS_RUN_KEY, WATERMARK_DELAY, RasterConfig, SelectionConfig
+from waferlens.config import RAW_RUN_KEY, RUN_KEY, STATS_RUN_KEY, WATERMARK_DELAY, RasterConfig, SelectionConfig
 from waferlens.operators import maps as M
 from waferlens.operators import measurements as MS
 from waferlens.operators import raster as R
 from waferlens.operators import scoring as SC
+from waferlens.operators.runs import first_failure
 from waferlens.sources.tables import write_changes
 
 STATE_SITES = "site_values"
@@ -61,9 +62,9 @@ def state_rows(changed: DataFrame) -> DataFrame:
                     F.col("start").alias("MeasurementSeriesStartTime"))
 
 
-def changed_summaries(changed: DataFrame) -> DataFrame:
+def changed_summaries(changed: DataFrame, labels: bool = False) -> DataFrame:
     """Run summaries of the runs a micro-batch changed, by the batch assembly code."""
-    return M.run_summaries(M.run_sites(state_rows(changed)))
+    return M.run_summaries(M.run_sites(state_rows(changed), labels))
 
 
 def maps_handler(maps_path: str, quarantine_path: str, readings: DataFrame,
@@ -92,7 +93,7 @@ def statistics_handler(stats_path: str):
     """foreachBatch: store changed runs' statistics; delete runs that became conflicted."""
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        summaries = changed_summaries(changed).persist()
+        summaries = changed_summaries(changed, labels=True).persist()
         try:
             bad = summaries.where(F.col("conflicted")).select(
                 *[F.col(a).alias(b) for a, b in zip(RUN_KEY, STATS_RUN_KEY)])
@@ -110,6 +111,32 @@ def rasters_also(rasters_path: str, cfg: RasterConfig = RasterConfig()):
     return step
 
 
+def landed_readings(raw: DataFrame, cfg: SelectionConfig = SelectionConfig()) -> DataFrame:
+    """Stateful per-run set of the distinct selected readings and when each landed."""
+    v = F.col("ValueReal")
+    reading = F.struct(F.col("IngestedAt").alias("landed_at"), F.isnan(v).alias("nan"),
+                       F.when(F.isnan(v), F.lit(0.0)).otherwise(v).alias("v"))
+    keys = [F.col(a).alias(b) for a, b in zip(RAW_RUN_KEY, RUN_KEY)]
+    return MS.filter_measurements(raw, cfg).groupBy(*keys).agg(F.collect_set(reading).alias("landed"))
+
+
+def fail_alerts(landed: DataFrame) -> DataFrame:
+    """One alert per run whose landed readings rule out a pass: when they first did, and their range by then."""
+    readings = F.transform(F.array_sort("landed"), lambda r: F.struct(
+        r["landed_at"].alias("landed_at"), F.when(r["nan"], F.lit(float("nan"))).otherwise(r["v"]).alias("value")))
+    failure = landed.select(*RUN_KEY, first_failure(readings).alias("f"))
+    return failure.where("f.failed_at IS NOT NULL").select(
+        *RUN_KEY, "f.failed_at", F.col("f.least").alias("least_value"), F.col("f.greatest").alias("greatest_value"))
+
+
+def alerts_handler(alerts_path: str):
+    """foreachBatch: store the alerts of changed runs. More readings never take an alert back."""
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        write_changes(fail_alerts(changed), alerts_path, batch_id)
+    return handle
+
+
 def summary_handler(summary_path: str):
     """foreachBatch: store the dates a micro-batch changed."""
 
