@@ -6,10 +6,12 @@ from datetime import datetime, timezone
 
 import numpy as np
 import pytest
-from comparing import assert_same_rows, duck, normalized_rows
+from comparing import assert_same_rows, duck, normalized_rows, plan_text
 from pyspark.sql import functions as F
 
 from waferlens.config import RUN_KEY, RasterConfig
+from waferlens.operators import maps as M
+from waferlens.operators import measurements as MS
 from waferlens.operators import raster as R
 from waferlens.operators import runs as RN
 from waferlens.plans import map_jobs as MP
@@ -89,3 +91,9 @@ def test_image_change_equals_the_difference_of_both_images(spark, data_dir):
         F.count_if(apart > 0), F.sum(apart) / 65536, F.max(apart))
     assert normalized_rows(R.raster_change(maps, fixed).collect()) == normalized_rows(want.collect())
     assert MP.raster_change(spark, sf).count() > 0
+
+
+def test_map_assembly_hashes_and_never_sorts_readings(spark, data_dir):
+    selected = MS.select_measurements(load(spark, f"{data_dir}/sf0.001", "probe_measurements"))
+    plan = plan_text(M.assemble_maps(selected))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
