@@ -92,21 +92,28 @@ def repeated_paths(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 found, _ = find_sorted(_in_row(least, row), known)
                 found = found[new[row[found]]]
                 starts, row = starts[found], row[found]
+                edge = RunningHash(words.hashes).between(starts, starts + span_words)
+                # One row for each edge of a text, with all its places: a text may repeat one word throughout.
+                own = _in_row(edge, row)
+                order = np.argsort(own, kind="stable")
+                first = np.flatnonzero(np.concatenate([np.ones(min(1, len(own)), bool), np.diff(own[order]) != 0]))
+                places = pa.ListArray.from_arrays(pa.array(np.append(first, len(own)).astype(np.int32)),
+                                                  pa.array((starts - words.first[row])[order].astype(np.int32)))
+                one = order[first]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(RunningHash(words.hashes).between(starts, starts + span_words).view(np.int64)),
-                     part.column("key").take(pa.array(row)), pa.array((starts - words.first[row]).astype(np.int32)),
-                     part.column("texts").take(pa.array(row))], ["edge", "key", "at", "texts"])
+                    [pa.array(edge[one].view(np.int64)), part.column("key").take(pa.array(row[one])), places,
+                     part.column("texts").take(pa.array(row[one]))], ["edge", "key", "places", "texts"])
 
     found = source.mapInArrow(anchors, "anchor long, key long, times int")
     shared = found.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
     shared = found.join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("shared"))
     shared = shared.join(source.groupBy("key").agg(F.count("*").cast("int").alias("texts")), "key")
     # The same columns as in ``_cut``, so that Spark shuffles the texts once for both joins.
-    near = source.join(shared, "key").mapInArrow(edges, "edge long, key long, at int, texts int")
-    repeated = near.groupBy("edge").agg(F.sum("texts").alias("copies")).where("copies > 1")
+    near = source.join(shared, "key").mapInArrow(edges, "edge long, key long, places array<int>, texts int")
+    repeated = near.groupBy("edge").agg(F.sum(F.size("places") * F.col("texts").cast("long")).alias("copies")).where("copies > 1")
     # Position and number of copies travel as one number.
     step = F.shiftleft(F.col("at").cast("long"), 32) + F.least("copies", F.lit((1 << 31) - 1))
-    steps = near.join(repeated, "edge").groupBy("key").agg(F.array_sort(F.collect_set(step)).alias("steps"))
+    steps = near.join(repeated, "edge").withColumn("at", F.explode("places")).groupBy("key").agg(F.array_sort(F.collect_set(step)).alias("steps"))
     return steps.mapInArrow(lambda batches: map(lambda b: _compact(b, span_words), batches),
                             "key long, starts array<int>, ends array<int>, copies array<int>")
 
