@@ -83,7 +83,7 @@ def test_nothing_selected_gives_an_empty_table(spark, data_dir, tmp_path, job):
 def test_a_single_usable_map_is_a_cluster_of_its_own(spark, data_dir):
     from waferlens.operators.normalize import usable_maps
     one = usable_maps(load(spark, f"{data_dir}/sf0.001", "wafer_maps")).limit(1)
-    assert [(r.cluster, r.distance) for r in P.image_clusters(one).collect()] == [(0, 0.0)]
+    assert [(r.cluster, r.distance) for r in P.image_clusters(P.thumbnails(one)).collect()] == [(0, 0.0)]
 
 
 def test_null_serials_are_not_copies(spark, data_dir):

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 import pytest
 from comparing import assert_same_rows, duck
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waferlens.operators import maps as M
 from waferlens.operators import scoring as SC
@@ -126,7 +127,18 @@ def test_stats_map_consistency_flags(spark, data_dir):
     out = SJ.stats_map_consistency(spark, f"{data_dir}/odd")
     stats = spark.read.parquet(f"{data_dir}/odd/wafer_stats.parquet").where(F.col("wafermap").isNotNull())
     assert out.count() == stats.count()
-    assert out.where(~F.col("count_ok") | ~F.col("min_ok") | ~F.col("max_ok") | ~F.col("mean_ok")).count() > 0
+    nan = float("nan")
+    # Made-up rows for the test: count, least, greatest and mean beside the map's own values.
+    cases = [((2, 1.0, 3.0, 2.0), [1.0, 3.0], "1111"), ((3, 1.0, 3.0, 2.0), [1.0, 3.0], "0111"),
+             ((2, 1.5, 3.0, 2.0), [1.0, 3.0], "1011"), ((2, 1.0, None, 2.1), [1.0, 3.0], "1100"),
+             ((0, None, None, None), [], "1111"), ((2, 1.0, nan, nan), [1.0, nan], "1111"), ((None, 1.0, 1.0, nan), [1.0], "0110")]
+    kind = stats.schema["wafermap"].dataType
+    site = kind.keyType.names
+    rows = [(str(i), "s", "n", *given, {tuple([j] * len(site)): v for j, v in enumerate(values)}) for i, (given, values, _) in enumerate(cases)]
+    names = ["substrate_id", "measurement_session", "measurement_name", "measurement_count", "min_value", "max_value", "mean_value", "wafermap"]
+    made_up = spark.createDataFrame(rows, StructType([stats.schema[n] for n in names]))
+    got = {r.substrate_id: "".join(str(int(x)) for x in r[3:]) for r in SC.stats_map_consistency(made_up).collect()}
+    assert got == {str(i): want for i, (_, _, want) in enumerate(cases)}
 
 
 def test_approx_distinct_within_bound(spark, data_dir):

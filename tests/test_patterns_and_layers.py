@@ -7,20 +7,31 @@ from pyspark.sql import functions as F
 from waferlens.config import PATTERN_CLASSES
 from waferlens.operators import patterns as PT
 from waferlens.plans import measurement_jobs as MJ
+from waferlens.plans import pattern_jobs as PJ
 from waferlens.plans import refresh as RF
+from waferlens.plans import scoring_jobs as SJ
 from waferlens.sources.locations import load
 
 
 def test_classifier_learns_held_out_labels(spark, data_dir):
     sf = f"{data_dir}/sf0.1"
     maps, notes = load(spark, sf, "wafer_maps"), load(spark, sf, "map_annotations")
-    preds, acc, n_test = PT.classify_patterns(maps, notes)
-    assert n_test >= 10 and acc >= 0.85
+    preds, quality = PT.classify_patterns(PT.map_features(maps).checkpoint(), notes)
+    assert quality.training_runs > 20 and quality.held_out_runs >= 10 and quality.held_out_accuracy >= 0.85
     usable = PT.usable_maps(maps).count()
     assert preds.count() == usable
     assert {r.pattern for r in preds.select("pattern").distinct().collect()} <= set(PATTERN_CLASSES)
 
 
+def test_without_labels_the_stored_quality_says_so(spark, data_dir, tmp_path):
+    for name, rows in (("wafer_maps", 5), ("map_annotations", 0)):
+        load(spark, f"{data_dir}/sf0.001", name).limit(rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = PJ.defect_pattern_classifier(spark, str(tmp_path), f"{tmp_path}/patterns", f"{tmp_path}/quality")
+    assert {r.pattern for r in got.collect()} == {"none"}
+    assert got.exceptAll(spark.read.parquet(f"{tmp_path}/patterns")).count() == 0
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/quality").collect()] == [(0, 0, None)]
+
+
 def test_training_never_sees_held_out_runs(spark, data_dir):
     notes = load(spark, f"{data_dir}/sf0.1", "map_annotations")
     labels = PT.run_labels(notes)
@@ -30,7 +41,7 @@ def test_training_never_sees_held_out_runs(spark, data_dir):
 
 def test_clusters_cover_every_usable_run(spark, data_dir):
     maps = load(spark, f"{data_dir}/sf0.01", "wafer_maps")
-    clusters = PT.image_clusters(maps, k=4)
+    clusters = PT.image_clusters(PT.thumbnails(maps).checkpoint(), k=4)
     assert clusters.count() == PT.usable_maps(maps).count()
     assert clusters.where(F.col("cluster").isNull() | (F.col("distance") < 0)).count() == 0
 
@@ -49,14 +60,23 @@ def test_incremental_upsert_equals_full_recompute(spark, data_dir):
     assert merged.select("GeneratedAt").distinct().count() == 2
 
 
-def test_refresh_all_layers_writes_every_layer(spark, data_dir):
-    summary = RF.refresh_all_layers(spark, f"{data_dir}/sf0.001")
-    row = summary.collect()
-    assert len(row) == 1 and row[0].total_substrates == row[0].passed + row[0].failed
+def test_refresh_stores_every_layer_as_its_own_job_builds_it(spark, data_dir, tmp_path):
+    raw = load(spark, f"{data_dir}/sf0.001", "probe_measurements")
+    summary = RF.refresh_layers(spark, raw, str(tmp_path))
+    stored = {p.name: spark.read.parquet(str(p)) for p in tmp_path.iterdir() if p.is_dir()}
+    want = {"wafer_maps": MJ.wafer_maps_batch(spark, f"{data_dir}/sf0.001"), "wafer_stats": SJ.wafer_statistics(spark, f"{data_dir}/sf0.001")}
+    for name, df in want.items():
+        times = [f.name for f in df.schema if f.name == "GeneratedAt"]
+
+        def rows(x, times=times):
+            return sorted(repr(r) for r in x.drop(*times).collect())
+        assert rows(stored[name]) == rows(df) != []
+    runs = stored["wafer_stats"].count()
+    assert stored["wafer_predictions"].count() == runs == summary.agg(F.sum("total_substrates")).first()[0]
+    assert stored["wafer_rasters"].count() == stored["wafer_maps"].count()
 
 
 def test_pattern_mix_shares_sum_to_one_per_day(spark, data_dir):
-    from waferlens.plans import pattern_jobs as PJ
     mix = PJ.pattern_mix_by_day(spark, f"{data_dir}/sf0.01")
     per_day = {r.start_date: r.total for r in mix.groupBy("start_date").agg(F.sum("share").alias("total")).collect()}
     assert per_day and all(abs(t - 1.0) < 1e-9 for t in per_day.values())
