@@ -30,10 +30,8 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs)
-    others = groups.where("id <> component_id").select(F.col("id").alias("_id"))
-    return docs.join(others, docs.doc_id == others._id, "left_anti")
+    """Keep one document of each near-duplicate group: the one with the least id, null last."""
+    return simhash.drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

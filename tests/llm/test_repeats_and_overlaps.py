@@ -175,3 +175,14 @@ def test_repeated_rows_keep_their_own_results(spark):
     assert [r.component_id for r in simhash.near_duplicate_groups(docs).orderBy(F.col("id")).collect()] == [1, 1, 1, 1]
     items = spark.createDataFrame([(5, "y")], "item_id long, text string")
     assert decontamination.find_benchmark_passages(docs, items, block_characters=1).count() == 4
+
+
+def test_one_row_of_each_group_stays(spark):
+    same, other = "x y z", "quite another text"
+    rows = [(5, other), (5, same), (3, same), (3, same), (None, same), (None, None), (7, ""), (8, "alone here now"), (None, "no id at all")]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, row string").repartition(3)
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    got = [(r.doc_id, r.text) for r in kept.collect()]
+    assert sorted(got, key=repr) == sorted([(5, other), (3, same), (7, ""), (8, "alone here now"), (None, "no id at all")], key=repr)
+    assert simhash.drop_near_duplicates(docs.where("doc_id < 0")).count() == 0

@@ -95,3 +95,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     named = named.join(least, "component").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the least id, null last.
+
+    Rows are told apart by id and text, so a row that shares its id with a
+    dropped one stays. Of rows that repeat both, one stays.
+    """
+    own = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"))
+    rows = near_duplicate_groups(docs.select(own.alias("row"), text_col), "row", text_col)
+    rows = rows.groupBy("id", "component_id").count().checkpoint()
+    first = F.col("id") == F.col("component_id")
+    gone = rows.where(~first | (F.col("count") > 1)).select(F.col("id").alias("_row"))
+    repeated = rows.where(first & (F.col("count") > 1)).select(F.col("id").alias("_row"))
+    once = docs.join(gone, own == F.col("_row"), "left_anti")
+    return once.unionByName(docs.join(repeated, own == F.col("_row"), "left_semi").dropDuplicates([id_col, text_col]))
