@@ -37,6 +37,11 @@ def _maps_rows(df):
     return df.select(*MAP_COLS, F.to_json(F.map_entries("WafermapDict")).alias("m"))
 
 
+def _comparable(names):
+    """Map columns as text: Spark can't compare rows that hold maps."""
+    return [F.to_json(F.map_entries(c)).alias(c) if c.startswith("wafermap") else c for c in names]
+
+
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="waferlens-stream-")
@@ -61,7 +66,7 @@ def test_maps_and_stats_streams_equal_batch_after_restart(spark, data_dir, workd
     assert _maps_rows(batch).exceptAll(_maps_rows(maps)).count() == 0
     assert maps_again.count() == batch.count()
     bstats = SJ.wafer_statistics(spark, src)
-    cols = [c for c in bstats.columns if not c.startswith("wafermap")]
+    cols = _comparable(bstats.columns)
     assert stats.select(cols).exceptAll(bstats.select(cols)).count() == 0
     assert bstats.select(cols).exceptAll(stats.select(cols)).count() == 0
 
@@ -78,8 +83,12 @@ def test_selected_and_scoring_streams_lose_and_double_nothing(spark, data_dir, w
         preds = STJ.scoring_stream(spark, f"{workdir}/in", out)
     want = MJ.select_measurements(spark, src)
     assert sel.exceptAll(want).count() == 0 and want.exceptAll(sel).count() == 0
-    stats = spark.read.parquet(f"{src}/wafer_stats.parquet")
-    assert preds.count() == stats.count()
+    scored = SJ.wafer_scoring(spark, src)
+    # Each job stamps its rows with its own time.
+    cols = _comparable(f.name for f in scored.schema if f.dataType.typeName() != "timestamp")
+    assert len(cols) > 3 and scored.count() > 0
+    assert preds.select(cols).exceptAll(scored.select(cols)).count() == 0
+    assert scored.select(cols).exceptAll(preds.select(cols)).count() == 0
 
 
 def test_daily_summary_stream_equals_batch(spark, data_dir, workdir):
