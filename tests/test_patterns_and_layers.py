@@ -46,6 +46,11 @@ def test_clusters_cover_every_usable_run(spark, data_dir):
     assert clusters.where(F.col("cluster").isNull() | (F.col("distance") < 0)).count() == 0
 
 
+def test_fewer_maps_than_clusters(spark, data_dir):
+    some = PT.thumbnails(load(spark, f"{data_dir}/sf0.01", "wafer_maps")).limit(3).checkpoint()
+    assert {r.cluster for r in PT.image_clusters(some, k=6).collect()} <= {0, 1, 2}
+
+
 def test_incremental_upsert_equals_full_recompute(spark, data_dir):
     sf = f"{data_dir}/sf0.01"
     cols = ["WaferNr", "MeasurementSession", "MeasurementSeries", "MeasurementName", "Chip", "MeasurementCount",
