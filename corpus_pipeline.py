@@ -22,7 +22,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that repeat earlier ones. Every document stays, ``n_chars`` follows its text."""
+    """Delete lines that repeat earlier ones. Every document stays, ``n_chars`` follows its text."""
     kept = line_runs.delete_repeated_runs(docs)
     changed = F.col("n_deleted") > 0
     return kept.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))

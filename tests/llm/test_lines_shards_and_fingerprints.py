@@ -47,6 +47,14 @@ def test_line_runs_match_brute_force(spark, run_lines):
     assert line_runs.delete_repeated_runs(docs.where("doc_id < 0")).count() == 0
 
 
+def test_a_long_passage_repeated_on_a_single_line_goes(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    texts = [f"first\n{passage}\n\nend", f"second\n{passage}", passage]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_deleted) for r in line_runs.delete_repeated_runs(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: ("second", 1), 2: ("", 1)}
+
+
 def test_shards_are_even_and_growth_only_fills_the_new_one(spark):
     docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 7 > 0, F.concat(F.lit("é"), "id")).alias("text"),
                                       F.lit(1).alias("shard"))

@@ -99,6 +99,6 @@ def shard_assignment(spark: SparkSession, base_dir: str, shards: int = 40) -> Da
 
 
 def repeated_line_removal(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines deleted from each document because they repeat a run of earlier lines."""
+    """Lines deleted from each document because they repeat earlier ones."""
     kept = line_runs.delete_repeated_runs(_read(spark, base_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_deleted", F.sha2("text", 256).alias("kept_sha256"))

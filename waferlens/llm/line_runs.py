@@ -1,4 +1,4 @@
-"""Delete runs of lines that repeat earlier ones, by winnowing over line hashes.
+"""Delete lines that repeat earlier ones, alone or in runs, by winnowing over line hashes.
 
 Every window of ``RUN_LINES`` consecutive lines has a least line hash, its
 fingerprint. A run that occurs twice has the same windows, so the same
@@ -9,8 +9,11 @@ inside a window that occurred earlier is deleted.
 
 Earlier means a smaller document id, then an earlier line; the first occurrence
 stays. Blank lines are not compared: inside a deleted run they go, elsewhere
-they stay. Documents with fewer than ``RUN_LINES`` lines and null texts are
-left alone. Rows that repeat both id and text count as one document.
+they stay. Null texts are left alone. Rows that repeat both id and text count as
+one document.
+
+By default a single line is a run, so every later repeat of a line that is not
+blank goes. With longer runs, shorter repeats stay.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RUN_LINES = 3
+#: Repeated runs of fewer lines stay.
+RUN_LINES = 1
 
 
 def _windows(docs: DataFrame, run_lines: int) -> DataFrame:
