@@ -1,11 +1,8 @@
-"""Delete lines that repeat earlier ones, alone or in runs, by winnowing over line hashes.
+"""Delete lines that repeat earlier ones, alone or in runs.
 
-Every window of ``RUN_LINES`` consecutive lines has a least line hash, its
-fingerprint. A run that occurs twice has the same windows, so the same
-fingerprints, in both places; fingerprints that occur only once rule out most
-lines before any window is compared. Around the places that share a
-fingerprint, the match is extended both ways, window by window, and every line
-inside a window that occurred earlier is deleted.
+Every window of ``RUN_LINES`` consecutive lines is compared with all others by
+hash. Every line inside a window that occurred earlier is deleted; windows that
+overlap or touch form one run.
 
 Earlier means a smaller document id, then an earlier line; the first occurrence
 stays. Blank lines are not compared: inside a deleted run they go, elsewhere
@@ -26,7 +23,7 @@ RUN_LINES = 1
 
 
 def _windows(docs: DataFrame, run_lines: int) -> DataFrame:
-    """One row per window: document, first and last line number, window hash and fingerprint."""
+    """One row per window: document, first and last line number, and window hash."""
     lines = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.struct(
         i.alias("at"), F.xxhash64(line).alias("hash"), (F.trim(line) == "").alias("blank"))), lambda x: ~x["blank"])
     hashed = docs.select("id", "key", lines.alias("lines")).where(F.size("lines") >= run_lines)
@@ -36,7 +33,7 @@ def _windows(docs: DataFrame, run_lines: int) -> DataFrame:
     met = hashed.select("id", "key", *shifted).select("id", "key", F.explode(F.arrays_zip(*places)).alias("w"))
     hashes = [F.col(f"w.{p}.hash") for p in places]
     return met.select("id", "key", F.col("w.l0.at").alias("first"), F.col(f"w.{places[-1]}.at").alias("last"),
-                      F.xxhash64(*hashes).alias("window"), (F.least(*hashes) if run_lines > 1 else hashes[0]).alias("fingerprint"))
+                      F.xxhash64(*hashes).alias("window"))
 
 
 def repeated_runs(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
@@ -45,12 +42,10 @@ def repeated_runs(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
     ``docs`` has the columns ``id``, ``key`` (unique per id and text) and ``text``.
     """
     windows = _windows(docs, run_lines)
-    shared = (windows.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint"))
-    near = windows.join(shared, "fingerprint").select("window", "id", "key", "first", "last")
-    origin = near.groupBy("window").agg(F.min(F.struct("id", "key", "first")).alias("origin"), F.count("*").alias("n")).where("n > 1")
-    later = near.join(origin, "window").where(F.struct("id", "key", "first") > F.col("origin")).select("key", "first", "last").distinct()
+    origin = windows.groupBy("window").agg(F.min(F.struct("id", "key", "first")).alias("origin"), F.count("*").alias("n")).where("n > 1")
+    later = windows.join(origin, "window").where(F.struct("id", "key", "first") > F.col("origin")).select("key", "first", "last").distinct()
     in_order = Window.partitionBy("key").orderBy("first")
-    apart = F.col("first") > F.coalesce(F.lag("last").over(in_order), F.lit(-1))
+    apart = F.col("first") > F.coalesce(F.lag("last").over(in_order), F.lit(-1)) + 1
     runs = later.withColumn("run", apart.cast("int")).withColumn("run", F.sum("run").over(in_order))
     return (runs.groupBy("key", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
             .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs")))
