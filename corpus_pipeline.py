@@ -30,8 +30,11 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the least id, null last."""
-    return simhash.drop_near_duplicates(docs)
+    """Keep one document of each near-duplicate group: the one with the least id, null last.
+
+    Documents without a word go: they are empty, or copies that have lost all their lines.
+    """
+    return simhash.drop_near_duplicates(docs.where(F.col("text").rlike(r"\S")))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
