@@ -46,10 +46,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("doc_id", "text") == F.col("_key")), "left_anti")
 
 
-def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document that is left as vocabulary pieces: ``doc_id, piece_ids, n_pieces``."""
-    encoded = subwords.with_piece_ids(docs.select("doc_id", "text"), subwords.load_pieces(subwords.default_model()))
-    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"))
+def encode_and_decode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Encode every document that is left as vocabulary pieces, and tell whether they decode to its text.
+
+    Returns ``doc_id, piece_ids, n_pieces, round_trip``.
+    """
+    encoded = subwords.with_compared_piece_ids(docs.select("doc_id", "text"), subwords.load_pieces(subwords.default_model()))
+    return encoded.select("doc_id", "encoded.piece_ids", F.size("encoded.piece_ids").alias("n_pieces"), "encoded.round_trip")
 
 
 STAGES = [
@@ -57,7 +60,7 @@ STAGES = [
     ("line dedup", delete_repeated_lines),
     ("SimHash near-dedup", keep_one_of_near_duplicates),
     ("benchmark decontamination", keep_uncontaminated),
-    ("SentencePiece encoding", encode_pieces),
+    ("SentencePiece encoding and decoding", encode_and_decode_pieces),
 ]
 
 

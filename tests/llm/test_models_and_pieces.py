@@ -159,4 +159,5 @@ def test_pipeline_stages_take_effect_and_keep_the_columns(spark, tmp_path):
     assert set(lines) == set(good) and run in lines[114].text and run not in lines[115].text
     assert 80 not in single and 0 in single and {82, 83} <= set(single)
     assert set(single) - set(clean) == {82, 83}
+    assert all(r.round_trip and r.n_pieces == len(r.piece_ids) for r in encoded.values())
     assert set(encoded) == set(clean) == {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}

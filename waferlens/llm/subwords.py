@@ -20,8 +20,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 
 from waferlens.llm.words import RunningHash, text_slices, utf8
 
@@ -234,6 +235,12 @@ def decode(ids: pa.ListArray, pieces: Pieces) -> pa.Array:
         return pa.array([b.as_py().decode(errors="replace") for b in binary], pa.string())
 
 
+def encode_and_compare(texts: pa.Array, pieces: Pieces) -> pa.StructArray:
+    """The piece ids of every text, and whether they decode to it; null counts as empty."""
+    ids = encode(texts, pieces)
+    return pa.StructArray.from_arrays([ids, pc.equal(decode(ids, pieces), texts.fill_null(""))], ["piece_ids", "round_trip"])
+
+
 def _id_slices(batch: pa.RecordBatch, column: int):
     """Cut a batch so that each part holds about PLACES_AT_ONCE ids; no list is cut."""
     offsets, at = batch.column(column).offsets.to_numpy(), 0
@@ -264,3 +271,13 @@ def with_piece_ids(df: DataFrame, pieces: Pieces, text_col: str = "text", out_co
 def with_decoded_text(df: DataFrame, pieces: Pieces, ids_col: str = "piece_ids", out_col: str = "decoded") -> DataFrame:
     """Add the text that ``ids_col`` stands for as ``out_col``, keeping all other columns."""
     return _with_column(df, pieces, ids_col, out_col, decode, StringType(), _id_slices)
+
+
+def with_compared_piece_ids(df: DataFrame, pieces: Pieces, text_col: str = "text", out_col: str = "encoded") -> DataFrame:
+    """Add ``out_col``, a struct of ``piece_ids`` and ``round_trip``: whether they decode to ``text_col``.
+
+    Texts are encoded and decoded in one pass, so that each task needs a single Python worker.
+    """
+    kind = StructType().add("piece_ids", ArrayType(IntegerType())).add("round_trip", BooleanType())
+    return _with_column(df, pieces, text_col, out_col, encode_and_compare, kind,
+                        lambda batch, column: text_slices(batch, column, PLACES_AT_ONCE))
