@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+from functools import cache
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferlens.llm import decontamination, language, line_runs, quality, repeated_spans, shard_tree, simhash, subwords, toxicity
+from waferlens.llm import decontamination, language, line_runs, quality, repeated_spans, shard_tree, simhash, subwords, token_alignment, toxicity, vector_search
 from waferlens.llm.samples import held_out
 from waferlens.sources.locations import table_path
 
@@ -102,3 +106,39 @@ def repeated_line_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines deleted from each document because they repeat earlier ones."""
     kept = line_runs.delete_repeated_runs(_read(spark, base_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_deleted", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The nearest vectors to every twentieth one, by inner product."""
+    vectors = vector_search.usable_vectors(_read(spark, base_dir, "embeddings"))
+    found = vector_search.nearest_neighbours(vectors.where("id % 20 = 0"), vectors, vector_search.fit_index(vectors, k), k)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+@cache
+def _written(size: int, inside: bytes, last: bytes) -> np.ndarray:
+    """The numbers below ``size`` as text, each with the sign ``inside`` behind it; then all of them with ``last``."""
+    numbers = np.arange(size).astype(f"S{len(str(size - 1))}")
+    return np.concatenate([np.char.add(numbers, inside), np.char.add(numbers, last)])
+
+
+def groups_digest(found: token_alignment.Alignment) -> str:
+    """SHA-256 of the groups' token ids, written as ``1,2|7;3|8,9``; nothing for no tokens."""
+    if not len(found.a):
+        return ""
+    size = 1 << max(16, int(max(found.a.max(), found.b.max())).bit_length())
+    n_a, n_b = found.sizes
+    tables = _written(size, b",", b"|"), _written(size, b",", b";")
+    parts = np.zeros(len(found.a) + len(found.b), tables[0].dtype)
+    # The ids of one group stand together, those of the first tokenizer before those of the second.
+    for table, ids, ends, sizes, before in ((tables[0], found.a, found.a_ends, n_a, found.b_ends - n_b), (tables[1], found.b, found.b_ends, n_b, found.a_ends)):
+        last = np.zeros(len(ids), np.int64)
+        last[ends - 1] = size
+        parts[np.arange(len(ids)) + np.repeat(before, sizes)] = table[ids + last]
+    return hashlib.sha256(parts.tobytes().replace(b"\0", b"")[:-1]).hexdigest()
+
+
+def tokenizer_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers face each other in every document."""
+    report = token_alignment.link_report(_read(spark, base_dir, "documents"), describe=groups_digest)
+    return report.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("note").alias("groups_sha256"))
