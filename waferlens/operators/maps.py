@@ -104,8 +104,8 @@ def conflicted_rows(selected: DataFrame, summaries: DataFrame) -> DataFrame:
 def quarantine_rows(selected: DataFrame, stored_summaries: DataFrame) -> DataFrame:
     """Like :func:`conflicted_rows`, skipping the second pass over the readings when no run conflicts.
 
-    ``stored_summaries`` should be a stored table, so the check reads only its
-    conflict flags.
+    ``stored_summaries`` should be a stored or persisted table, so the check
+    reads only its conflict flags.
     """
     if stored_summaries.where(F.col("conflicted")).limit(1).count() == 0:
         return selected.limit(0)

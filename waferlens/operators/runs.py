@@ -88,23 +88,6 @@ def run_to_run_drift(summaries: DataFrame) -> DataFrame:
                     F.array_max(F.transform("changes", F.abs)).alias("max_abs_change")))
 
 
-def first_failure(landed: Column, max_range: float = MAX_PASS_RANGE) -> Column:
-    """When a run's readings first ruled out a pass, and their range by then: struct<least, greatest, failed_at>.
-
-    ``landed`` holds (landed_at, value) in order of landing. Readings that landed
-    together count together. ``failed_at`` is NULL while the run can still pass.
-    """
-    def land(acc: Column, r: Column) -> Column:
-        least, greatest = F.least(acc["least"], r["value"]), F.greatest(acc["greatest"], r["value"])
-        failed_at = F.when(wafer_status(least, greatest, max_range) == "FAIL", r["landed_at"])
-        after = F.struct(least.alias("least"), greatest.alias("greatest"), failed_at.alias("failed_at"))
-        return F.when(acc["failed_at"] < r["landed_at"], acc).otherwise(after)
-
-    unknown = F.lit(None).cast("double")
-    return F.aggregate(landed, F.struct(unknown.alias("least"), unknown.alias("greatest"),
-                                        F.lit(None).cast("timestamp").alias("failed_at")), land)
-
-
 def repaired_runs(readings: DataFrame, as_of=None) -> DataFrame:
     """Maps of conflicted runs in which each site's latest reading stands.
 

@@ -42,19 +42,21 @@ def merge_readings(spark: SparkSession, new: DataFrame, readings: DataFrame, map
     recompute. Runs that became conflicted are deleted from the maps and
     quarantined with all their rows of ``readings``, as they landed; untouched
     runs keep their rows and GeneratedAt.
+
+    Both tables are read as they stood before the batch. A merge that stopped
+    halfway can therefore be repeated with the same ``batch_id``.
     """
     touched = new.select(*RUN_KEY).distinct()
     combined = new.select(*M_SELECTED_COLUMNS)
-    if batch_id > 0:
-        schema = M.maps_from_summaries(M.run_summaries(M.run_sites(new))).schema
-        stored = read_current(spark, maps_path, RUN_KEY, schema)
-        held = read_current(spark, quarantine_path, RUN_KEY, combined.schema)
-        combined = combined.unionByName(_map_rows(_semi(stored, touched))).unionByName(_semi(held, touched))
+    schema = M.maps_from_summaries(M.run_summaries(M.run_sites(new))).schema
+    stored = read_current(spark, maps_path, RUN_KEY, schema, before=batch_id)
+    held = read_current(spark, quarantine_path, RUN_KEY, combined.schema, before=batch_id)
+    combined = combined.unionByName(_map_rows(_semi(stored, touched))).unionByName(_semi(held, touched))
     summaries = M.run_summaries(M.run_sites(combined)).persist()
     try:
         bad = summaries.where(F.col("conflicted")).select(*RUN_KEY)
         write_changes(M.maps_from_summaries(summaries), maps_path, batch_id, deletes=bad)
-        write_changes(M.conflicted_rows(readings.select(*M_SELECTED_COLUMNS), summaries), quarantine_path, batch_id)
+        write_changes(M.quarantine_rows(readings.select(*M_SELECTED_COLUMNS), summaries), quarantine_path, batch_id)
     finally:
         summaries.unpersist()
 

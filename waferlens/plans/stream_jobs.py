@@ -19,7 +19,7 @@ from waferlens.operators import raster as R
 from waferlens.operators import scoring as SC
 from waferlens.schemas import WAFER_MAPS
 from waferlens.sources.locations import load, load_stream
-from waferlens.sources.tables import new_workspace, path_exists, read_current
+from waferlens.sources.tables import fold_changes, new_workspace, path_exists, read_current
 from waferlens.streaming import runs as ST
 
 
@@ -59,18 +59,43 @@ def selected_measurements_stream(spark: SparkSession, base_dir: str, out_dir: st
 
 
 def maps_stream(spark: SparkSession, base_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
-                rasters: bool = False) -> DataFrame:
-    """Keep one current map per run; optionally re-rasterize only changed runs."""
+                rasters: bool = False, tables_dir: str | None = None) -> DataFrame:
+    """Keep one current map per run; optionally re-rasterize only changed runs.
+
+    Progress is kept below ``out_dir``, and so are the tables, unless
+    ``tables_dir`` names another place for them, such as where they were folded to.
+    """
+    tables_dir = tables_dir or out_dir
     raw = load_stream(spark, base_dir, "probe_measurements", max_files_per_trigger)
-    also = ST.rasters_also(f"{out_dir}/wafer_rasters") if rasters else None
-    handler = ST.maps_handler(f"{out_dir}/wafer_maps", f"{out_dir}/quarantine", MS.select_measurements(load(spark, base_dir, "probe_measurements")),
-                              also=also)
+    also = ST.rasters_also(f"{tables_dir}/wafer_rasters") if rasters else None
+    handler = ST.maps_handler(f"{tables_dir}/wafer_maps", f"{tables_dir}/quarantine",
+                              MS.select_measurements(load(spark, base_dir, "probe_measurements")), also=also)
     writer = ST.run_state(raw).writeStream.outputMode("update").foreachBatch(handler)
     _run(writer, f"{out_dir}/_checkpoints/maps")
-    maps = M.maps_from_summaries(_summaries(spark, base_dir))
     if rasters:
-        return read_current(spark, f"{out_dir}/wafer_rasters", RUN_KEY, R.rasterize(maps).schema)
-    return read_current(spark, f"{out_dir}/wafer_maps", RUN_KEY, maps.schema)
+        return read_current(spark, f"{tables_dir}/wafer_rasters", RUN_KEY, R.rasterize(_maps(spark, base_dir)).schema)
+    return current_maps(spark, base_dir, tables_dir)
+
+
+def _maps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A batch view of the maps, used for its schema."""
+    return M.maps_from_summaries(_summaries(spark, base_dir))
+
+
+def current_maps(spark: SparkSession, base_dir: str, tables_dir: str) -> DataFrame:
+    """The maps that a stream or merge maintains in ``tables_dir``, as they stand now."""
+    return read_current(spark, f"{tables_dir}/wafer_maps", RUN_KEY, _maps(spark, base_dir).schema)
+
+
+def fold_maps(spark: SparkSession, base_dir: str, from_dir: str, to_dir: str) -> None:
+    """Fold the maps and quarantine tables of ``from_dir`` into ``to_dir``, one stored version per run.
+
+    Stop the stream first. Readers keep using ``from_dir`` until this returns;
+    the stream then resumes from its checkpoint with ``tables_dir=to_dir``.
+    """
+    readings = MS.select_measurements(load(spark, base_dir, "probe_measurements"))
+    fold_changes(spark, f"{from_dir}/quarantine", f"{to_dir}/quarantine", RUN_KEY, readings.schema)
+    fold_changes(spark, f"{from_dir}/wafer_maps", f"{to_dir}/wafer_maps", RUN_KEY, _maps(spark, base_dir).schema)
 
 
 def statistics_stream(spark: SparkSession, base_dir: str, out_dir: str,
@@ -87,10 +112,9 @@ def statistics_stream(spark: SparkSession, base_dir: str, out_dir: str,
 def alerts_stream(spark: SparkSession, base_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep one current alert per run whose landed readings rule out a pass."""
     raw = load_stream(spark, base_dir, "probe_measurements", max_files_per_trigger)
-    writer = ST.landed_readings(raw).writeStream.outputMode("update").foreachBatch(
-        ST.alerts_handler(f"{out_dir}/alerts"))
+    writer = ST.fail_alerts(raw).writeStream.outputMode("update").foreachBatch(ST.alerts_handler(f"{out_dir}/alerts"))
     _run(writer, f"{out_dir}/_checkpoints/alerts")
-    schema = ST.fail_alerts(ST.landed_readings(load(spark, base_dir, "probe_measurements"))).schema
+    schema = ST.fail_alerts(raw).schema
     return read_current(spark, f"{out_dir}/alerts", RUN_KEY, schema)
 
 

@@ -134,15 +134,33 @@ def write_changes(updates: DataFrame, path: str, batch_id: int, deletes: DataFra
     rows.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
 
 
-def read_current(spark: SparkSession, path: str, key: Sequence[str], schema: StructType) -> DataFrame:
+def read_current(spark: SparkSession, path: str, key: Sequence[str], schema: StructType, before: int | None = None) -> DataFrame:
     """Current rows of a maintained table: those of each key's latest batch, unless it deleted the key.
 
-    A table without any batch is empty.
+    With ``before``, the table is read as it stood before that batch, so that a
+    batch which builds on stored rows can be repeated after a crash. A table
+    without any such batch is empty.
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     stored = StructType(list(schema.fields)).add(DELETED_COL, "boolean").add(BATCH_COL, "long")
     rows = spark.read.schema(stored).parquet(path)
+    if before is not None:
+        rows = rows.where(F.col(BATCH_COL) < before)
     latest = rows.groupBy(*key).agg(F.max(BATCH_COL).alias(BATCH_COL))
     return (rows.join(latest, null_safe_on(rows, latest, [*key, BATCH_COL]), "left_semi")
             .where(~F.col(DELETED_COL)).drop(DELETED_COL, BATCH_COL))
+
+
+#: The batch that holds folded rows. Streams and merges count from 0, so a repeated batch still comes after it.
+FOLDED_BATCH = -1
+
+
+def fold_changes(spark: SparkSession, path: str, to: str, key: Sequence[str], schema: StructType) -> None:
+    """Store the current rows of the maintained table at ``path`` as a single batch of a new table at ``to``.
+
+    Nothing may write to ``path`` meanwhile. Its files stay as they are, so
+    readers keep using it until this function has returned; an interrupted run
+    is simply repeated. Writers then go on at ``to`` with their next batch.
+    """
+    write_changes(read_current(spark, path, key, schema), to, FOLDED_BATCH)

@@ -11,17 +11,19 @@ that batch's changes, which a replayed batch replaces.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from waferlens.config import RAW_RUN_KEY, RUN_KEY, STATS_RUN_KEY, WATERMARK_DELAY, RasterConfig, SelectionConfig
+from waferlens.config import MAX_PASS_RANGE, RAW_RUN_KEY, RUN_KEY, STATS_RUN_KEY, WATERMARK_DELAY, RasterConfig, SelectionConfig
 from waferlens.operators import maps as M
 from waferlens.operators import measurements as MS
 from waferlens.operators import raster as R
 from waferlens.operators import scoring as SC
-from waferlens.operators.runs import first_failure
 from waferlens.sources.tables import write_changes
 
 STATE_SITES = "site_values"
@@ -81,7 +83,7 @@ def maps_handler(maps_path: str, quarantine_path: str, readings: DataFrame,
             maps = M.maps_from_summaries(summaries)
             bad = summaries.where(F.col("conflicted")).select(*RUN_KEY)
             write_changes(maps, maps_path, batch_id, deletes=bad)
-            write_changes(M.conflicted_rows(readings, summaries), quarantine_path, batch_id)
+            write_changes(M.quarantine_rows(readings, summaries), quarantine_path, batch_id)
             if also is not None:
                 also(maps, bad, batch_id)
         finally:
@@ -111,29 +113,60 @@ def rasters_also(rasters_path: str, cfg: RasterConfig = RasterConfig()):
     return step
 
 
-def landed_readings(raw: DataFrame, cfg: SelectionConfig = SelectionConfig()) -> DataFrame:
-    """Stateful per-run set of the distinct selected readings and when each landed."""
-    v = F.col("ValueReal")
-    reading = F.struct(F.col("IngestedAt").alias("landed_at"), F.isnan(v).alias("nan"),
-                       F.when(F.isnan(v), F.lit(0.0)).otherwise(v).alias("v"))
+def _records(landed: np.ndarray, least: np.ndarray, greatest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+    """A run's range after each landing time that widened it, up to the first that rules out a pass, if any does."""
+    order = np.argsort(landed, kind="stable")
+    landed = landed[order]
+    # NaN ranks highest: it is a greatest value at once, and a least value only while there is no other.
+    least, greatest = np.fmin.accumulate(least[order]), np.maximum.accumulate(greatest[order])
+    last = np.append(landed[1:] != landed[:-1], True)
+    landed, least, greatest = landed[last], least[last], greatest[last]
+    same = lambda x: (x[1:] == x[:-1]) | (np.isnan(x[1:]) & np.isnan(x[:-1]))
+    kept = np.insert(~(same(least) & same(greatest)), 0, True)
+    landed, least, greatest = landed[kept], least[kept], greatest[kept]
+    with np.errstate(invalid="ignore"):
+        failed = np.flatnonzero(~(greatest - least < MAX_PASS_RANGE))
+    end = failed[0] + 1 if len(failed) else len(landed)
+    return landed[:end], least[:end], greatest[:end], len(failed) > 0
+
+
+def _alert_of_run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take new readings into a run's records, and tell when it first failed."""
+    records = [np.array(x, dtype) for x, dtype in zip(state.get, ("i8", "f8", "f8"))] if state.exists else [np.empty(0, "i8"), np.empty(0), np.empty(0)]
+    failed = False
+    for batch in batches:
+        value = batch["value"].to_numpy("f8")
+        new = batch["landed"].to_numpy("i8"), value, value
+        *records, failed = _records(*[np.concatenate(x) for x in zip(records, new)])
+    state.update(tuple(x.tolist() for x in records))
+    if failed:
+        landed, least, greatest = (x[-1] for x in records)
+        yield pd.DataFrame([(*key, landed, least, greatest)], columns=[*RUN_KEY, "landed", "least_value", "greatest_value"])
+
+
+def fail_alerts(raw: DataFrame, cfg: SelectionConfig = SelectionConfig()) -> DataFrame:
+    """One alert per run whose landed readings rule out a pass: when they first did, and their range by then.
+
+    ``raw`` is a stream. A run's state holds only the readings that widened its
+    range, in order of landing and up to its failure. Repeated rows add nothing
+    to it, and an earlier reading that arrives late corrects the alert.
+    """
     keys = [F.col(a).alias(b) for a, b in zip(RAW_RUN_KEY, RUN_KEY)]
-    return MS.filter_measurements(raw, cfg).groupBy(*keys).agg(F.collect_set(reading).alias("landed"))
-
-
-def fail_alerts(landed: DataFrame) -> DataFrame:
-    """One alert per run whose landed readings rule out a pass: when they first did, and their range by then."""
-    readings = F.transform(F.array_sort("landed"), lambda r: F.struct(
-        r["landed_at"].alias("landed_at"), F.when(r["nan"], F.lit(float("nan"))).otherwise(r["v"]).alias("value")))
-    failure = landed.select(*RUN_KEY, first_failure(readings).alias("f"))
-    return failure.where("f.failed_at IS NOT NULL").select(
-        *RUN_KEY, "f.failed_at", F.col("f.least").alias("least_value"), F.col("f.greatest").alias("greatest_value"))
+    rows = MS.filter_measurements(raw, cfg).select(*keys, F.unix_micros("IngestedAt").alias("landed"), F.col("ValueReal").alias("value"))
+    runs = ", ".join(f"{k} string" for k in RUN_KEY)
+    found = rows.groupBy(*RUN_KEY).applyInPandasWithState(
+        _alert_of_run, f"{runs}, landed long, least_value double, greatest_value double",
+        "landed array<long>, least array<double>, greatest array<double>", "update", "NoTimeout")
+    # On its way from pandas, NaN becomes null.
+    values = [F.coalesce(c, F.lit(float("nan"))).alias(c) for c in ("least_value", "greatest_value")]
+    return found.select(*RUN_KEY, F.timestamp_micros("landed").alias("failed_at"), *values)
 
 
 def alerts_handler(alerts_path: str):
     """foreachBatch: store the alerts of changed runs. More readings never take an alert back."""
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        write_changes(fail_alerts(changed), alerts_path, batch_id)
+        write_changes(changed, alerts_path, batch_id)
     return handle
 
 
@@ -155,7 +188,7 @@ def evicted_maps_handler(out_dir: str):
         try:
             (M.maps_from_summaries(summaries).write.mode("overwrite")
              .parquet(f"{out_dir}/wafer_maps/batch_id={batch_id}"))
-            (M.conflicted_rows(rows, summaries).write.mode("overwrite")
+            (M.quarantine_rows(rows, summaries).write.mode("overwrite")
              .parquet(f"{out_dir}/quarantine/batch_id={batch_id}"))
         finally:
             summaries.unpersist()
