@@ -70,25 +70,33 @@ def test_language_labels_words_in_switched_text(spark):
     got = language.with_language(spark.createDataFrame(new, "doc_id long, text string"), model)
     assert scores_of(got, "lang_pred") == {0: "aa", 1: "bb", 2: "aa", 3: "und", 4: "und"}
     assert scores_of(got)[2] == pytest.approx(0.8, abs=0.05)
-    letters = language.split_letters(pa.array([new[2][1]]))
-    chances = language.word_chances(language._evidence(model, letters), letters.first, model.transitions)
+    chances = language.word_chances(model, language.split_letters(pa.array([new[2][1]])))
     assert (chances.argmax(axis=1) == [0] * 40 + [1] * 10).all()
+    spans = {r.doc_id: r.language_spans for r in language.with_language_spans(got, model).collect()}
+    switch = len(" ".join(new[2][1].split()[:40]))
+    assert [tuple(s)[:3] for s in spans[2]] == [(0, switch, "aa"), (switch + 1, len(new[2][1]), "bb")] and all(s.chance > 0.5 for s in spans[2])
+    assert [s.language for s in spans[0]] == ["aa"] and [s.language for s in spans[1]] == ["bb"] and spans[3] == spans[4] == []
     odd = language.with_language(spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string"), model)
     assert all(0 <= s <= 1 for s in scores_of(odd).values())
     nothing = language.train(docs.where("id < 0"))
     assert set(scores_of(language.with_language(got, nothing), "lang_pred").values()) == {"und"}
+    assert all(r.language_spans == [] for r in language.with_language_spans(got, nothing).collect())
 
 
 def test_word_chances_equal_the_sum_over_all_paths():
     rng = np.random.default_rng(4)
     evidence, transitions, first = rng.normal(size=(7, 3)), rng.normal(size=(3, 3)), np.array([0, 2, 2, 7])
-    got = language.word_chances(evidence, first, transitions)
+    chain = language.forward_backward(evidence, first, transitions)
+    got = chain.words()
     for a, b in ((0, 2), (2, 7)):
-        total = np.zeros((b - a, 3))
+        total, pairs = np.zeros((b - a, 3)), np.zeros((b - a - 1, 3, 3))
         for path in np.ndindex(*[3] * (b - a)):
             chance = np.exp(sum(evidence[a + i, x] for i, x in enumerate(path)) + sum(transitions[x, y] for x, y in zip(path, path[1:])))
             for i, x in enumerate(path):
                 total[i, x] += chance
+            for i, (x, y) in enumerate(zip(path, path[1:])):
+                pairs[i, x, y] += chance
+        assert np.allclose(chain.pairs(np.arange(a, b - 1)), pairs / pairs.sum(axis=(1, 2), keepdims=True))
         assert np.allclose(got[a:b], total / total.sum(axis=1, keepdims=True))
 
 

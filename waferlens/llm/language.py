@@ -3,8 +3,9 @@
 A word's evidence comes from its letter n-grams (those at a word's edges hold the
 edge, and so are its affixes) and from lexicons of each language's frequent
 words. Learned transitions weigh how likely the language changes from word to
-word. Forward-backward gives each word its chance of every language; a text gets
-the language with the largest sum.
+word. Forward-backward gives each word its chance of every language. Neighbouring
+words of one likeliest language form a span; a text gets the language with the
+largest sum over its words.
 
 The field is fitted on at most ``TRAINING_ROWS`` labelled texts per language.
 Their words are also spliced into code-switched sequences, so that transitions
@@ -22,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from waferlens.llm.words import RunningHash, find_sorted, mix, text_slices
 
@@ -30,6 +31,7 @@ UNDETERMINED = "und"
 #: Labelled texts per language that a model is fitted on, at most, and words used of them in all, about.
 TRAINING_ROWS = 400
 TRAINING_WORDS = 60_000
+BUCKETS = 64
 FEATURES = 1 << 16
 LEXICON_WORDS = 1000
 NGRAMS = (1, 2, 3)
@@ -48,12 +50,18 @@ class LanguageModel:
 
 @dataclass
 class Letters:
-    """The words (runs of letters) of a batch: hashed n-grams, the word each belongs to, and whole-word hashes."""
+    """The words (runs of letters) of a batch: hashed n-grams, the word each belongs to, and whole-word hashes.
+
+    Those of text ``i`` are ``first[i]`` up to ``first[i + 1]``. ``start`` and
+    ``end`` are places in all texts, one after the other with a character between them.
+    """
 
     ngrams: np.ndarray
     owner: np.ndarray
     hashes: np.ndarray
     first: np.ndarray
+    start: np.ndarray | None = None
+    end: np.ndarray | None = None
 
 
 @cache
@@ -88,7 +96,7 @@ def split_letters(texts: pa.Array) -> Letters:
         if size in NGRAMS:
             grams.append((mix(back + np.uint64(size)) >> np.uint64(48)).astype(np.int64))
     hashes = RunningHash(codes.astype(np.uint64)).between(start, end)
-    return Letters(np.stack(grams, axis=1), owner, hashes, np.concatenate([[0], np.searchsorted(start, ends)]))
+    return Letters(np.stack(grams, axis=1), owner, hashes, np.concatenate([[0], np.searchsorted(start, ends)]), start, end)
 
 
 def _evidence(model: LanguageModel, letters: Letters) -> np.ndarray:
@@ -105,8 +113,32 @@ def _evidence(model: LanguageModel, letters: Letters) -> np.ndarray:
     return out
 
 
-def word_chances(evidence: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Forward-backward over sequences of any lengths; those of sequence ``i`` are ``first[i]`` up to ``first[i + 1]``.
+@dataclass
+class Chain:
+    """Sequences after forward-backward. All rows are in proportion only.
+
+    ``weight`` is each word's own evidence, ``forward`` what it and all words
+    before it say, ``backward`` what all words after it say.
+    """
+
+    weight: np.ndarray
+    change: np.ndarray
+    forward: np.ndarray
+    backward: np.ndarray
+
+    def words(self) -> np.ndarray:
+        """Each word's chance of every language."""
+        both = self.forward * self.backward
+        return both / both.sum(axis=1, keepdims=True)
+
+    def pairs(self, at: np.ndarray) -> np.ndarray:
+        """For the words ``at`` and those after them: the chance of every pair of languages."""
+        both = self.forward[at][:, :, None] * self.change * (self.weight[at + 1] * self.backward[at + 1])[:, None, :]
+        return both / both.sum(axis=(1, 2), keepdims=True)
+
+
+def forward_backward(evidence: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> Chain:
+    """Run over sequences of any lengths; those of sequence ``i`` are ``first[i]`` up to ``first[i + 1]``.
 
     All sequences advance together, longest first, so that the running ones always lead.
     """
@@ -117,7 +149,7 @@ def word_chances(evidence: np.ndarray, first: np.ndarray, transitions: np.ndarra
     change = np.exp(transitions - transitions.max())
     steps = int(length.max(initial=0))
     running = np.searchsorted(-length, -np.arange(steps), side="left")
-    forward = np.empty_like(weight)
+    forward, backward = np.empty_like(weight), np.ones_like(weight)
     state = None
     for t in range(steps):
         at = begin[:running[t]] + t
@@ -129,10 +161,34 @@ def word_chances(evidence: np.ndarray, first: np.ndarray, transitions: np.ndarra
         at = begin[:running[t]] + t
         after = np.ones((len(at), weight.shape[1]))
         after[:len(state)] = state
-        forward[at] *= after
+        backward[at] = after
         state = (after * weight[at]) @ change.T
         state /= state.sum(axis=1, keepdims=True)
-    return forward / forward.sum(axis=1, keepdims=True)
+    return Chain(weight, change, forward, backward)
+
+
+def word_chances(model: LanguageModel, letters: Letters) -> np.ndarray:
+    """Each word's chance of every language."""
+    return forward_backward(_evidence(model, letters), letters.first, model.transitions).words()
+
+
+def language_spans(model: LanguageModel, texts: pa.Array) -> pa.ListArray:
+    """Each text's stretches of words in one language: first and last character (exclusive), language, and mean chance."""
+    letters = split_letters(texts)
+    n = len(letters.hashes) if model.languages else 0
+    chances = word_chances(model, letters) if n else np.ones((0, 1))
+    best = chances.argmax(axis=1)
+    new = np.diff(best, prepend=-1) != 0
+    new[letters.first[:-1][letters.first[:-1] < n]] = True
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], n)[:len(first)] - 1
+    chance = np.add.reduceat(chances.max(axis=1), first) / (last - first + 1) if n else np.empty(0)
+    bounds = np.searchsorted(first, np.minimum(letters.first, n))
+    before = np.repeat(np.cumsum([0, *(len(t or "") + 1 for t in texts.to_pylist())])[:-1], np.diff(bounds))
+    spans = pa.StructArray.from_arrays(
+        [pa.array((letters.start[first] - before).astype(np.int32)), pa.array((letters.end[last] - before).astype(np.int32)),
+         pa.array([model.languages[i] for i in best[first]], pa.string()), pa.array(chance)], ["start", "end", "language", "chance"])
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), spans)
 
 
 def predict(model: LanguageModel, texts: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -142,7 +198,7 @@ def predict(model: LanguageModel, texts: pa.Array) -> tuple[list[str], np.ndarra
     names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
     if not model.languages or not many.any():
         return names, scores
-    chances = word_chances(_evidence(model, letters), letters.first, model.transitions)
+    chances = word_chances(model, letters)
     full = np.flatnonzero(many)
     share = np.add.reduceat(chances, letters.first[full], axis=0) / many[full, None]
     best = share.argmax(axis=1)
@@ -184,13 +240,9 @@ def fit(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.05
             many = starts[w + 1] - starts[w]
             grams = letters.ngrams[np.repeat(starts[w] - np.cumsum(many) + many, many) + np.arange(many.sum())]
             part = Letters(grams, np.repeat(np.arange(len(w)), many), letters.hashes[w], np.arange(len(rows) + 1) * SEQUENCE)
-            evidence = _evidence(model, part)
-            chances = word_chances(evidence, part.first, model.transitions)
-            error = np.eye(n)[label[w]] - chances
-            # Chances of neighbouring pairs, from each word's chance and the change between them.
-            a, b = chances.reshape(-1, SEQUENCE, n)[:, :-1], chances.reshape(-1, SEQUENCE, n)[:, 1:]
-            pair = a[..., :, None] * np.exp(model.transitions) * b[..., None, :]
-            pair /= pair.sum(axis=(2, 3), keepdims=True)
+            chain = forward_backward(_evidence(model, part), part.first, model.transitions)
+            error = np.eye(n)[label[w]] - chain.words()
+            expected = chain.pairs(np.delete(np.arange(len(w)), part.first[1:] - 1)).sum(axis=0)
             truth = label[w].reshape(-1, SEQUENCE)
             seen = np.zeros((n, n))
             np.add.at(seen, (truth[:, :-1].ravel(), truth[:, 1:].ravel()), 1.0)
@@ -199,7 +251,7 @@ def fit(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.05
             step = np.stack([np.bincount(place.ravel(), weights=spread[:, i], minlength=len(used)) for i in range(n)], axis=1)
             word, entry = find_sorted(part.hashes, model.entries)
             changes = ((model.ngrams, squares[0], used, step), (model.lexicon, squares[1], slice(None), model.membership[entry].T @ error[word]),
-                       (model.transitions, squares[2], slice(None), seen - pair.sum(axis=(0, 1))))
+                       (model.transitions, squares[2], slice(None), seen - expected))
             for weights, square, at, change in changes:
                 square[at] += change ** 2
                 weights[at] += rate * change / np.sqrt(square[at])
@@ -209,8 +261,12 @@ def fit(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.05
 def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Fit to ``docs`` with the columns ``id``, ``text`` and ``lang``; rows without language or text are passed over."""
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = known.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows).select("id", "lang")
+    # First some rows of each bucket, so that no task gets more than BUCKETS times ``rows`` of one language.
+    chosen = known.select("id", "lang", F.pmod(F.xxhash64("lang", "id"), F.lit(BUCKETS)).alias("bucket"))
+    for keys in (["lang", "bucket"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("id"), "id")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows)
+    chosen = chosen.select("id", "lang")
     found = known.join(F.broadcast(chosen), ["id", "lang"]).select("text", "lang").collect()
     return fit([r.text for r in found], [r.lang for r in found])
 
@@ -229,3 +285,22 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
                                                  [*names, out_col, score_col])
 
     return docs.mapInArrow(label, docs.select(*names).schema.add(out_col, StringType()).add(score_col, DoubleType()))
+
+
+SPANS = "array<struct<start: int, end: int, language: string, chance: double>>"
+
+
+def with_language_spans(docs: DataFrame, model: LanguageModel, text_col: str = "text", out_col: str = "language_spans") -> DataFrame:
+    """Add the stretches of words in one language: where each starts and ends in ``text_col``, its language and mean chance.
+
+    Places count characters from 0, the end excluded. Texts without a letter have no span.
+    """
+    names = [c for c in docs.columns if c != out_col]
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def label(batches):
+        for batch in batches:
+            for part in text_slices(batch, text_col, 1 << 20):
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), language_spans(shared.value, part.column(text_col))], [*names, out_col])
+
+    return docs.mapInArrow(label, StructType([*docs.select(*names).schema.fields, StructField(out_col, StructType.fromDDL(f"x {SPANS}")["x"].dataType)]))
