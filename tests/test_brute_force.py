@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pytest
-from comparing import duck
+from comparing import duck, on_grid
 from pyspark.sql import functions as F
 
 from waferlens.config import BACKFILL_PRODUCT_RULES, DEFAULT_GEOMETRY, DEFAULT_PRODUCT_RULES
@@ -113,7 +113,7 @@ def test_interpolant_reproduces_planes_on_real_layouts(spark, data_dir):
         xs = np.array([k.X_OnWafer for k in r.WafermapDict])
         ys = np.array([k.Y_OnWafer for k in r.WafermapDict])
         a, b, c = rng.normal(size=3)
-        grid = triangulation.interpolate_on_grid(xs, ys, a * xs + b * ys + c, g.x0, g.x1, g.y0, g.y1, fill=np.nan)
+        grid = on_grid(xs, ys, a * xs + b * ys + c, g.x0, g.x1, g.y0, g.y1, fill=np.nan)
         gx, gy = np.meshgrid(np.arange(g.x0, g.x1 + 1), np.arange(g.y0, g.y1 + 1))
         plane = (a * gx + b * gy + c).ravel()
         inside = ~np.isnan(grid)
@@ -129,7 +129,7 @@ def test_sites_get_their_own_values(spark, data_dir):
         xs = np.array([k.X_OnWafer for k in r.WafermapDict])
         ys = np.array([k.Y_OnWafer for k in r.WafermapDict])
         vals = np.array(list(r.WafermapDict.values()))
-        grid = triangulation.interpolate_on_grid(xs, ys, vals, g.x0, g.x1, g.y0, g.y1)
+        grid = on_grid(xs, ys, vals, g.x0, g.x1, g.y0, g.y1)
         on = (xs >= g.x0) & (xs <= g.x1) & (ys >= g.y0) & (ys <= g.y1)
         idx = (ys[on] - g.y0) * g.width + (xs[on] - g.x0)
         assert np.allclose(grid[idx], vals[on], rtol=0, atol=1e-9)

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from comparing import assert_same_rows, duck
+from comparing import assert_same_rows, duck, on_grid
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -64,7 +64,7 @@ def test_interpolation_plane_and_quantization(spark):
 
 
 def test_cocircular_square_fans_from_least_vertex():
-    g = triangulation.interpolate_on_grid(np.array([0, 2, 0, 2]), np.array([0, 0, 2, 2]),
+    g = on_grid(np.array([0, 2, 0, 2]), np.array([0, 0, 2, 2]),
                                           np.array([1.0, 0.0, 0.0, 1.0]), 0, 2, 0, 2)
     assert g.reshape(3, 3)[1, 1] == 1.0
 
@@ -74,7 +74,7 @@ def test_lattice_has_32_triangles_and_reproduces_samples():
     xs, ys = xs.ravel(), ys.ravel()
     assert len(triangulation.delaunay(xs, ys)) == 32
     vals = np.random.default_rng(3).random(25)
-    g = triangulation.interpolate_on_grid(xs, ys, vals, 0, 4, 0, 4)
+    g = on_grid(xs, ys, vals, 0, 4, 0, 4)
     assert np.array_equal(g.reshape(5, 5)[ys, xs], vals)
 
 

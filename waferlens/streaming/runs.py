@@ -11,10 +11,12 @@ that batch's changes, which a replayed batch replaces.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
@@ -28,6 +30,9 @@ from waferlens.sources.tables import write_changes
 
 STATE_SITES = "site_values"
 
+# Ship this module's functions with the tasks by value, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def run_state(raw_stream: DataFrame, cfg: SelectionConfig = SelectionConfig(),
               delay: str = WATERMARK_DELAY, evict: bool = False) -> DataFrame:
