@@ -47,6 +47,16 @@ def test_line_runs_match_brute_force(spark, run_lines):
     assert line_runs.delete_repeated_runs(docs.where("doc_id < 0")).count() == 0
 
 
+def test_winnowing_finds_every_run_of_a_window(spark):
+    texts = [f"own {d}\n" + "\n".join(f"s{i}" for i in range(d % 5, d % 5 + 8)) + "\nend" for d in range(12)]
+    docs = spark.createDataFrame([(d, d, t) for d, t in enumerate(texts)], "id long, key long, text string")
+    hashed = docs.select("id", "key", line_runs._lines("text").alias("lines"))
+    found = {tuple(r) for r in line_runs.winnowed_repeats(hashed).collect()}
+    # From the sixth text on, a whole run repeats an earlier one: there is a match within any three of its lines.
+    assert all({(d, n), (d, n + 1), (d, n + 2)} & found for d in range(5, 12) for n in range(1, 7))
+    assert all(any(texts[d].split("\n")[n] in t.split("\n") for t in texts[:d]) for d, n in found)
+
+
 def test_a_long_passage_repeated_on_a_single_line_goes(spark):
     passage = " ".join(f"word{i}" for i in range(60))
     texts = [f"first\n{passage}\n\nend", f"second\n{passage}", passage]
