@@ -115,6 +115,8 @@ WATERMARK_DELAY = "30 days"
 # them; Arrow input batches for the raster stage stay bounded in bytes.
 CLUSTER_CONF: Mapping[str, str] = MappingProxyType({
     "spark.sql.session.timeZone": "UTC",
+    # Checkpoints of work in progress go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
