@@ -13,6 +13,8 @@ from waferlens.config import RUN_KEY, RasterConfig
 from waferlens.operators import maps as M
 from waferlens.operators import measurements as MS
 from waferlens.operators import raster as R
+from waferlens.operators import control as CT
+from waferlens.operators import restatements as RS
 from waferlens.operators import runs as RN
 from waferlens.plans import map_jobs as MP
 from waferlens.plans import measurement_jobs as MJ
@@ -26,6 +28,8 @@ JOBS = [
     (MJ.sites_blocking_pass, RN.SITES_BLOCKING_PASS_SQL),
     (MJ.run_to_run_drift, RN.RUN_TO_RUN_DRIFT_SQL),
     (STJ.early_fail_alerts_stream, RN.EARLY_FAIL_ALERTS_SQL),
+    (MP.run_control_chart, CT.CONTROL_CHART_SQL),
+    (MJ.yield_restatements, RS.YIELD_RESTATEMENTS_SQL),
 ]
 
 

@@ -147,7 +147,7 @@ def chip_grid(maps: DataFrame, geometry: Mapping[str, ChipGeometry] = DEFAULT_GE
 # Expected-result SQL (DuckDB dialect) over a view ``wafer_maps``, stating what the
 # map-level queries above return.
 
-_MAP_ROWS_SQL = """
+MAP_ROWS_CTE = """
 runs AS (
   SELECT WaferNr, MeasurementSession, MeasurementSeries, MeasurementName, Chip, WafermapDict AS m,
          list_sort(map_values(WafermapDict)) AS vals
@@ -190,29 +190,29 @@ centered AS (
    AND e.MeasurementName IS NOT DISTINCT FROM u.MeasurementName AND e.Chip IS NOT DISTINCT FROM u.Chip
 )"""
 
-WAFER_MAP_ENTRIES_SQL = "WITH " + _MAP_ROWS_SQL + """
+WAFER_MAP_ENTRIES_SQL = "WITH " + MAP_ROWS_CTE + """
 SELECT WaferNr, MeasurementSession, MeasurementSeries, MeasurementName, Chip,
        x::DOUBLE AS x, y::DOUBLE AS y, value FROM entries"""
 
-MEDIAN_CENTER_SQL = "WITH " + _MAP_ROWS_SQL + """
+MEDIAN_CENTER_SQL = "WITH " + MAP_ROWS_CTE + """
 SELECT WaferNr, MeasurementSession, MeasurementSeries, MeasurementName, Chip, x, y, value, c AS centered
 FROM centered"""
 
-NORMALIZE_PER_RUN_SQL = "WITH " + _MAP_ROWS_SQL + """
+NORMALIZE_PER_RUN_SQL = "WITH " + MAP_ROWS_CTE + """
 SELECT WaferNr, MeasurementSession, MeasurementSeries, MeasurementName, Chip, x, y, value,
        CASE WHEN cmax = cmin THEN 0.0 ELSE (c - cmin) / (cmax - cmin) END AS normalized
 FROM centered"""
 
-NORMALIZE_FIXED_BOUNDS_SQL = "WITH " + _MAP_ROWS_SQL + """
+NORMALIZE_FIXED_BOUNDS_SQL = "WITH " + MAP_ROWS_CTE + """
 SELECT WaferNr, MeasurementSession, MeasurementSeries, MeasurementName, Chip, x, y, value,
        (c - -4.0) / (4.0 - -4.0) AS normalized
 FROM centered"""
 
-GLOBAL_NORMALIZATION_BOUNDS_SQL = "WITH " + _MAP_ROWS_SQL + """
+GLOBAL_NORMALIZATION_BOUNDS_SQL = "WITH " + MAP_ROWS_CTE + """
 SELECT Chip, count(*)::BIGINT AS runs, min(vals[1] - median) AS vmin, max(vals[len(vals)] - median) AS vmax
 FROM usable GROUP BY Chip"""
 
-STACKED_SITE_MAP_SQL = "WITH " + _MAP_ROWS_SQL + """
+STACKED_SITE_MAP_SQL = "WITH " + MAP_ROWS_CTE + """
 SELECT Chip, x, y, count(*)::BIGINT AS runs,
        avg(CASE WHEN cmax = cmin THEN 0.0 ELSE (c - cmin) / (cmax - cmin) END) AS mean_normalized
 FROM centered GROUP BY ALL"""

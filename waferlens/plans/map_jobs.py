@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waferlens.config import RasterConfig
+from waferlens.operators import control as CT
 from waferlens.operators import maps as M
 from waferlens.operators import normalize as N
 from waferlens.operators import raster as R
@@ -62,6 +63,11 @@ def stacked_site_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return N.stacked_site_map(_maps(spark, base_dir))
 
 
+def run_control_chart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs whose typical reading leaves the limits set by the 30 days before."""
+    return CT.control_chart(_maps(spark, base_dir))
+
+
 def interpolate_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.interpolate_grid(_maps(spark, base_dir))
 

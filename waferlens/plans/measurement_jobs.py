@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from waferlens.config import BACKFILL_PRODUCT_RULES, SelectionConfig
 from waferlens.operators import maps as M
 from waferlens.operators import measurements as MS
+from waferlens.operators import restatements as RS
 from waferlens.operators import runs as RN
 from waferlens.operators import scoring as SC
 from waferlens.sources.locations import load
@@ -139,3 +140,8 @@ def yield_by_chip_and_day(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("runs"), F.count_if(status == "PASS").alias("passed"),
                  F.count_if(status == "FAIL").alias("failed"))
             .withColumn("pass_rate", F.col("passed") / F.col("runs")))
+
+
+def yield_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every change of a day's yield as further readings landed."""
+    return RS.yield_restatements(_probe(spark, base_dir))
