@@ -105,6 +105,9 @@ class RasterConfig:
 MAX_PASS_RANGE = 10.0
 PLACEHOLDER_MODEL_VERSION = "PLACEHOLDER_MODEL_V1"
 
+# Version stamped on scores of the model learned from engineers' labels.
+LEARNED_MODEL_VERSION = "LEARNED_MODEL_V1"
+
 # Watermark declared on the series start time of streamed readings.
 WATERMARK_DELAY = "30 days"
 

@@ -9,6 +9,7 @@ from waferlens.operators import control as CT
 from waferlens.operators import maps as M
 from waferlens.operators import normalize as N
 from waferlens.operators import raster as R
+from waferlens.operators import zones as Z
 from waferlens.sources.locations import load
 from waferlens.sources.tables import materialize, new_workspace
 
@@ -68,6 +69,11 @@ def run_control_chart(spark: SparkSession, base_dir: str) -> DataFrame:
     return CT.control_chart(_maps(spark, base_dir))
 
 
+def defect_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected zones of deviating sites on each map, where failure analysis should look."""
+    return Z.defect_zones(_maps(spark, base_dir))
+
+
 def interpolate_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.interpolate_grid(_maps(spark, base_dir))
 
