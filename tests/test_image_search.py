@@ -9,6 +9,7 @@ from waferlens.config import RUN_KEY
 from waferlens.functions.imaging import decode_png_gray8
 from waferlens.operators import raster as R
 from waferlens.operators import similar as SM
+from waferlens.operators import variations as VR
 from waferlens.operators.normalize import usable_maps
 from waferlens.plans import pattern_jobs as PJ
 from waferlens.sources.locations import load
@@ -45,3 +46,29 @@ def test_images_of_one_level_take_no_part(spark, data_dir):
     assert forms.columns[:5] == list(RUN_KEY)
     assert forms.where("rest > 1 OR size(short) != 1024").count() == 0
     assert all(len(set(r.pixels)) > 1 for r in forms.select("pixels").collect())
+
+
+def test_main_variations_against_all_covariances(spark, data_dir):
+    sf = f"{data_dir}/sf0.1"
+    rows = R.png_column(usable_maps(load(spark, sf, "wafer_maps"))).select("Chip", "WafermapRasterPng").collect()
+    found = PJ.main_map_variations(spark, sf).collect()
+    assert len(found) == len({(r.Chip, r.component) for r in found})
+    for chip in {r.Chip for r in rows}:
+        images = np.stack([decode_png_gray8(r[1]).ravel().astype(float) for r in rows if r.Chip == chip])
+        images -= images.mean(axis=0)
+        true = np.linalg.svd(images, compute_uv=False)[:VR.COMPONENTS] ** 2 / (images ** 2).sum()
+        got = sorted((r for r in found if r.Chip == chip), key=lambda r: r.component)
+        weights = np.array([r.weights for r in got])
+        assert np.allclose([r.explained_share for r in got], true, rtol=0.01)
+        assert np.allclose(((images @ weights.T) ** 2).sum(axis=0) / (images ** 2).sum(), true, rtol=0.01)
+        assert np.allclose(weights @ weights.T, np.eye(len(got)), atol=1e-9)
+
+
+def test_variations_of_few_and_equal_images(spark):
+    # Made-up images of four pixels.
+    rows = [("a", bytes([1, 2, 3, 4]))] * 3 + [("b", bytes([0, 0, 5, 5])), ("b", bytes([0, 0, 5, 9])), ("c", bytes(4))]
+    images = spark.createDataFrame([(c, bytearray(p * 8)) for c, p in rows], "Chip string, pixels binary")
+    (only,) = VR.main_variations(images).collect()
+    assert (only.Chip, only.component, round(only.explained_share, 9)) == ("b", 1, 1.0)
+    assert np.allclose(np.abs(only.weights), [0, 0, 0, 8 ** -0.5] * 8)
+    assert VR.main_variations(images.limit(0)).count() == 0
