@@ -7,7 +7,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from comparing import assert_same_rows, duck, on_grid
+from comparing import assert_same_rows, duck, on_grid, shuffled_bytes
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -195,3 +195,14 @@ def test_quantized_grid_equals_quantized_interpolation(spark, data_dir):
     chained = R.quantize_pixels(R.interpolate_grid(maps))
     assert fused.count() == chained.count() > 0
     assert fused.exceptAll(chained).count() == 0
+
+
+@pytest.mark.parametrize("job", [
+    pytest.param(R.grid_hull_coverage, id="coverage"),
+])
+def test_grids_and_pixels_never_cross_a_shuffle(spark, job):
+    sites = [(x, y) for x in range(20, 220, 40) for y in range(0, 400, 80)]
+    maps = _maps(spark, [(f"w{i}", "Castor", {p: float((i + 1) * p[0] + p[1]) for p in sites}) for i in range(20)])
+    maps = maps.withColumns({"MeasurementCount": F.lit(25), "MeasurementSeriesStartTime": F.lit("2026-01-05").cast("timestamp")})
+    # A map has 25 sites here, a grid 99,235 nodes.
+    assert shuffled_bytes(job(maps)) < 20 * 10_000
