@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from waferlens.config import RasterConfig
 from waferlens.functions import imaging, triangulation
 from waferlens.operators import normalize as N
+from waferlens.operators import patterns as PT
 from waferlens.operators import raster as R
 from waferlens.plans import map_jobs as MP
 from waferlens.schemas import WAFER_MAPS
@@ -200,6 +201,7 @@ def test_quantized_grid_equals_quantized_interpolation(spark, data_dir):
 @pytest.mark.parametrize("job", [
     pytest.param(R.grid_hull_coverage, id="coverage"),
     pytest.param(R.png_column, id="png"),
+    pytest.param(PT.thumbnails, id="thumbnails"),
 ])
 def test_grids_and_pixels_never_cross_a_shuffle(spark, job):
     sites = [(x, y) for x in range(20, 220, 40) for y in range(0, 400, 80)]
