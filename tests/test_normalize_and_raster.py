@@ -202,6 +202,7 @@ def test_quantized_grid_equals_quantized_interpolation(spark, data_dir):
     pytest.param(R.grid_hull_coverage, id="coverage"),
     pytest.param(R.png_column, id="png"),
     pytest.param(PT.thumbnails, id="thumbnails"),
+    pytest.param(R.interpolate_grid, id="interpolated"),
 ])
 def test_grids_and_pixels_never_cross_a_shuffle(spark, job):
     sites = [(x, y) for x in range(20, 220, 40) for y in range(0, 400, 80)]
