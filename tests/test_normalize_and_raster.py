@@ -204,6 +204,7 @@ def test_quantized_grid_equals_quantized_interpolation(spark, data_dir):
     pytest.param(PT.thumbnails, id="thumbnails"),
     pytest.param(R.interpolate_grid, id="interpolated"),
     pytest.param(R.quantized_grid, id="quantized"),
+    pytest.param(R.resize_raster, id="resized"),
 ])
 def test_grids_and_pixels_never_cross_a_shuffle(spark, job):
     sites = [(x, y) for x in range(20, 220, 40) for y in range(0, 400, 80)]
