@@ -206,6 +206,7 @@ def test_quantized_grid_equals_quantized_interpolation(spark, data_dir):
     pytest.param(R.quantized_grid, id="quantized"),
     pytest.param(R.resize_raster, id="resized"),
     pytest.param(lambda maps: R.raster_change(maps, RasterConfig(vmin=-4.0, vmax=4.0)), id="changed"),
+    pytest.param(R.rasterize, id="rasterized"),
 ])
 def test_grids_and_pixels_never_cross_a_shuffle(spark, job):
     sites = [(x, y) for x in range(20, 220, 40) for y in range(0, 400, 80)]
