@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from waferlens.config import RUN_KEY
 from waferlens.functions.imaging import decode_png_gray8
@@ -72,3 +73,9 @@ def test_variations_of_few_and_equal_images(spark):
     assert (only.Chip, only.component, round(only.explained_share, 9)) == ("b", 1, 1.0)
     assert np.allclose(np.abs(only.weights), [0, 0, 0, 8 ** -0.5] * 8)
     assert VR.main_variations(images.limit(0)).count() == 0
+
+
+def test_sums_of_images_follow_the_cores_not_the_file_pieces(spark):
+    images = spark.range(40, numPartitions=40).select(F.lit("Castor").alias("Chip"), F.lit(b"\x01\x02").cast("binary").alias("pixels"))
+    parts = VR._summed(images, lambda chip, pixels: np.ones((1, 1)))["Castor"].sum()
+    assert parts <= spark.sparkContext.defaultParallelism

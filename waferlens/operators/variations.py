@@ -28,24 +28,31 @@ SPARE = 10
 #: Passes at most, and the relative change of the variances found at which they end.
 PASSES, SETTLED = 40, 1e-4
 _BLOCK = 2048
+#: Images that a task turns into numbers of double precision at once.
+_AT_ONCE = 32
 
 
 def _summed(images: DataFrame, of) -> dict[str, np.ndarray]:
-    """Per chip, the sum of ``of(chip, images)`` over all images: one row of numbers for each pixel."""
+    """Per chip, the sum of ``of(chip, images)`` over all images: one row of numbers for each pixel.
+
+    A task's sums take megabytes, however few images it has. So there is one
+    task for each core, not one for each piece of a file.
+    """
     def add(batches):
         total = {}
         for whole in batches:
             chips = np.array(whole.column("Chip").to_pylist())
-            for at in range(0, whole.num_rows, 64):
-                pixels = np.stack([np.frombuffer(p.as_py(), np.uint8) for p in whole.column("pixels")[at:at + 64]]).astype(np.float64)
-                for chip in set(chips[at:at + 64].tolist()):
-                    total[chip] = total.get(chip, 0) + of(chip, pixels[chips[at:at + 64] == chip])
+            for at in range(0, whole.num_rows, _AT_ONCE):
+                pixels = np.stack([np.frombuffer(p.as_py(), np.uint8) for p in whole.column("pixels")[at:at + _AT_ONCE]]).astype(np.float64)
+                for chip in set(chips[at:at + _AT_ONCE].tolist()):
+                    total[chip] = total.get(chip, 0) + of(chip, pixels[chips[at:at + _AT_ONCE] == chip])
         for chip, sums in total.items():
             for block in range(0, len(sums), _BLOCK):
                 yield pa.RecordBatch.from_arrays([pa.array([chip]), pa.array([block], pa.int32()), pa.array([sums[block:block + _BLOCK].ravel()])],
                                                  ["Chip", "block", "sums"])
 
-    added = images.mapInArrow(add, "Chip string, block int, sums array<double>")
+    tasks = images.sparkSession.sparkContext.defaultParallelism
+    added = images.coalesce(tasks).mapInArrow(add, "Chip string, block int, sums array<double>")
     rows = added.groupBy("Chip", "block").agg(Summarizer.sum(array_to_vector("sums")).alias("sums")).orderBy("block").collect()
     blocks = {}
     for r in rows:
@@ -84,6 +91,7 @@ def main_variations(images: DataFrame, components: int = COMPONENTS, seed: int =
             main = np.argsort(-variance)[:components]
             found[chip] = variance[main] / total[chip], ways[chip] @ mix[:, main]
             ways[chip] = np.linalg.qr(turned)[0]
+        shared.destroy()
         now = np.concatenate([found[c][0] for c in sorted(found)])
         if before is not None and (np.abs(now - before) <= SETTLED * np.maximum(now, LEAST_SHARE)).all():
             break
