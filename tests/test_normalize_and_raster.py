@@ -214,3 +214,16 @@ def test_grids_and_pixels_never_cross_a_shuffle(spark, job):
     maps = maps.withColumns({"MeasurementCount": F.lit(25), "MeasurementSeriesStartTime": F.lit("2026-01-05").cast("timestamp")})
     # A map has 25 sites here, a grid 99,235 nodes.
     assert shuffled_bytes(job(maps)) < 20 * 10_000
+
+
+@pytest.mark.parametrize("job,longest", [
+    pytest.param(R.interpolate_grid, 223, id="interpolated"),
+])
+def test_no_row_holds_a_whole_grid(spark, monkeypatch, job, longest):
+    maps, drawn = _maps(spark, [("w", "Castor", {(20, 20): 1.0, (200, 20): 2.0, (20, 400): 3.0})]), []
+    render = R.render
+    monkeypatch.setattr(R, "render", lambda maps, stage, cfg: drawn.append((render(maps, stage, cfg), stage)) or drawn[-1][0])
+    rows = job(maps).count()
+    ((lines, stage),) = drawn
+    sizes = [r[0] for r in lines.select(F.size(stage)).collect()]
+    assert set(sizes) == {longest} and sum(sizes) == rows
