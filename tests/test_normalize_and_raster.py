@@ -219,6 +219,7 @@ def test_grids_and_pixels_never_cross_a_shuffle(spark, job):
 @pytest.mark.parametrize("job,longest", [
     pytest.param(R.interpolate_grid, 223, id="interpolated"),
     pytest.param(R.quantized_grid, 223, id="quantized"),
+    pytest.param(R.resize_raster, 256, id="resized"),
 ])
 def test_no_row_holds_a_whole_grid(spark, monkeypatch, job, longest):
     maps, drawn = _maps(spark, [("w", "Castor", {(20, 20): 1.0, (200, 20): 2.0, (20, 400): 3.0})]), []
