@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import itertools
+import struct
+import zlib
 from datetime import datetime
 
 import numpy as np
@@ -132,6 +134,22 @@ def test_png_round_trip():
     assert np.array_equal(imaging.decode_png_gray8(data), img)
 
 
+def test_png_of_a_smooth_image_stores_steps_between_lines():
+    x, y = np.meshgrid(np.arange(256), np.arange(256))
+    smooth = (127 * (1 + np.sin(x / 40) * np.cos(y / 50))).astype(int)
+    data = imaging.png_gray8(smooth)
+    assert np.array_equal(imaging.decode_png_gray8(data), smooth)
+    assert len(data) < 0.6 * len(zlib.compress(smooth.astype(np.uint8).tobytes(), 6))
+
+
+def test_png_with_plain_lines_is_still_read():
+    img = np.random.default_rng(5).integers(0, 256, (3, 4)).astype(np.uint8)
+    lines = zlib.compress(b"".join(b"\0" + line.tobytes() for line in img))
+    chunk = lambda tag, data: struct.pack(">I", len(data)) + tag + data + struct.pack(">I", zlib.crc32(tag + data))
+    data = b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", 4, 3, 8, 0, 0, 0, 0)) + chunk(b"IDAT", lines)
+    assert np.array_equal(imaging.decode_png_gray8(data), img)
+
+
 def test_unusable_rows_keep_null_images_and_flat_runs_are_black(spark):
     maps = _maps(spark, [
         ("null", "Castor", None), ("empty", "Castor", {}), ("chip", "Vega", {(1, 1): 1.0, (5, 1): 2.0, (1, 5): 3.0}),
