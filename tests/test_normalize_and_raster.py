@@ -234,6 +234,12 @@ def test_grids_and_pixels_never_cross_a_shuffle(spark, job):
     assert shuffled_bytes(job(maps)) < 20 * 10_000
 
 
+def test_columns_passed_through_do_not_shuffle_maps_twice(spark):
+    sites = [(x, y) for x in range(20, 220, 20) for y in range(0, 400, 40)]
+    maps = _maps(spark, [(f"w{i}", "Castor", {p: float((i + 1) * p[0] + p[1]) for p in sites}) for i in range(20)])
+    assert shuffled_bytes(R.rasterize(maps)) < 1.1 * shuffled_bytes(R.png_column(maps))
+
+
 @pytest.mark.parametrize("job,longest", [
     pytest.param(R.interpolate_grid, 223, id="interpolated"),
     pytest.param(R.quantized_grid, 223, id="quantized"),
