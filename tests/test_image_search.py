@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from comparing import shuffled_bytes
 from pyspark.sql import functions as F
 
 from waferlens.config import RUN_KEY
@@ -41,6 +42,24 @@ def test_similar_runs_against_all_pairs(spark, data_dir, monkeypatch, folder, fi
     assert not found
 
 
+def test_compared_images_travel_packed(spark, data_dir):
+    forms = SM.image_forms(load(spark, f"{data_dir}/sf0.01", "wafer_maps")).localCheckpoint()
+    shuffled, threshold = {}, spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+
+    def store(df, name):
+        shuffled[name] = shuffled_bytes(df)
+        return df.localCheckpoint()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = []
+        SM.similar_runs(forms, lambda df, name: pairs.append(store(df, name)) or pairs[-1])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # An image has 65,536 pixels.
+    assert shuffled["first_finds"] < 0.5 * 65_536 * pairs[-1].count()
+
+
 def test_images_of_one_level_take_no_part(spark, data_dir):
     maps = load(spark, f"{data_dir}/sf0.01", "wafer_maps")
     forms = SM.image_forms(maps)
