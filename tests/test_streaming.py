@@ -6,8 +6,9 @@ import tempfile
 from datetime import datetime, timezone
 
 import pytest
+from comparing import shuffled_bytes
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 
 from waferlens.plans import measurement_jobs as MJ
 from waferlens.plans import scoring_jobs as SJ
@@ -153,6 +154,18 @@ def test_materialize_catalog_table_with_comment(spark):
     spark.sql("DROP TABLE waferlens_test_table")
 
 
+def test_changed_runs_are_put_together_once(spark, data_dir, workdir, monkeypatch):
+    shuffled, store = {}, DataFrameWriter.parquet
+
+    def parquet(self, path, *options):
+        shuffled[path] = shuffled_bytes(self._df)
+        store(self, path, *options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    assert STJ.maps_stream(spark, f"{data_dir}/sf0.001", workdir).count() > 0
+    assert shuffled[f"{workdir}/wafer_maps/batch_id=0"] == 0
+
+
 def test_incremental_rasters_equal_batch_rasters(spark, data_dir, workdir):
     from waferlens.functions.imaging import decode_png_gray8
     from waferlens.operators.raster import rasterize

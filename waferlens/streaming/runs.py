@@ -26,7 +26,7 @@ from waferlens.operators import maps as M
 from waferlens.operators import measurements as MS
 from waferlens.operators import raster as R
 from waferlens.operators import scoring as SC
-from waferlens.sources.tables import write_changes
+from waferlens.sources.tables import stored_meanwhile, write_changes
 
 STATE_SITES = "site_values"
 
@@ -83,16 +83,13 @@ def maps_handler(maps_path: str, quarantine_path: str, readings: DataFrame,
     """
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        summaries = changed_summaries(changed).persist()
-        try:
+        with stored_meanwhile(changed_summaries(changed), "changed_runs") as summaries:
             maps = M.maps_from_summaries(summaries)
             bad = summaries.where(F.col("conflicted")).select(*RUN_KEY)
             write_changes(maps, maps_path, batch_id, deletes=bad)
             write_changes(M.quarantine_rows(readings, summaries), quarantine_path, batch_id)
             if also is not None:
                 also(maps, bad, batch_id)
-        finally:
-            summaries.unpersist()
     return handle
 
 
